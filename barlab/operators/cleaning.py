@@ -13,7 +13,7 @@ copies, however large, never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,50 +128,55 @@ def classify_landed(landed: DataFrame) -> DataFrame:
         landed.where(missing)
         .groupBy(*cols)
         .agg(F.count(F.lit(1)).alias("copies"))
-        .withColumn("reason", F.lit(INCOMPLETE))
+        .select(*cols, F.lit(INCOMPLETE).alias("reason"), "copies")
     )
-    complete = landed.where(~missing)
-    per_seq = complete.groupBy("ticker", "date", "seq").agg(
-        F.count(F.lit(1)).alias("copies"),
-        *[F.first(c).alias(c) for c in ["batch_id", *VALUE_FIELDS]],
+    per_seq = (
+        landed.where(~missing)
+        .groupBy("ticker", "date", "seq")
+        .agg(
+            F.count(F.lit(1)).alias("copies"),
+            *[F.first(c).alias(c) for c in ["batch_id", *VALUE_FIELDS]],
+        )
     )
-    firsts = complete.groupBy("ticker", "date").agg(F.min("seq").alias("_first_seq"))
+    # Derived from per_seq, so the plan shuffles the landed rows only once.
+    firsts = per_seq.groupBy("ticker", "date").agg(F.min("seq").alias("_first_seq"))
     joined = per_seq.join(firsts, ["ticker", "date"])
     is_first = F.col("seq") == F.col("_first_seq")
-    head = joined.where(is_first).select(
-        *cols,
-        F.when(valid_bar(), F.lit(None).cast(T.StringType())).otherwise(F.lit(INVALID)).alias("reason"),
-        F.lit(1).cast(T.LongType()).alias("copies"),
+    no_reason = F.lit(None).cast(T.StringType())
+    one = F.lit(1).cast(T.LongType())
+
+    def outcome(reason: Column, copies: Column) -> Column:
+        return F.struct(reason.alias("reason"), copies.alias("copies"))
+
+    # Each collapsed row yields up to two outcomes: the deciding copy of a
+    # key's first row (kept or invalid), and its further copies or later rows.
+    outcomes = F.array(
+        F.when(is_first, outcome(F.when(valid_bar(), no_reason).otherwise(F.lit(INVALID)), one)),
+        F.when(~is_first, outcome(F.lit(REPEATED_KEY), F.col("copies"))).when(
+            F.col("copies") > 1, outcome(F.lit(REPEATED_KEY), F.col("copies") - 1)
+        ),
     )
-    head_copies = joined.where(is_first & (F.col("copies") > 1)).select(
-        *cols, F.lit(REPEATED_KEY).alias("reason"), (F.col("copies") - 1).alias("copies")
-    )
-    later = joined.where(~is_first).select(*cols, F.lit(REPEATED_KEY).alias("reason"), "copies")
-    return (
-        incomplete.select(*cols, "reason", "copies")
-        .unionByName(head)
-        .unionByName(head_copies)
-        .unionByName(later)
+    decided = joined.select(*cols, F.explode(F.filter(outcomes, lambda o: o.isNotNull())).alias("_o")).select(
+        *cols, "_o.reason", "_o.copies"
     )
+    return incomplete.unionByName(decided)
 
 
 def expand_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """One row per copy.  Counts above ``EXPAND_PART_ROWS`` are split into
-    parts that are spread over the cluster before expanding, so no single task
-    emits an unbounded number of rows."""
+    """One row per copy.  Counts are first split into parts of at most
+    ``EXPAND_PART_ROWS`` copies, and the parts are spread over the cluster
+    before they are expanded, so no single task emits an unbounded number of
+    rows however many copies one row has."""
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
-    small = df.where((n > 0) & (n <= EXPAND_PART_ROWS))
-    small = small.withColumn("_i", F.explode(F.sequence(F.lit(1), n.cast("int")))).select(*cols)
-    big = df.where(n > EXPAND_PART_ROWS)
     last_part = ((n - 1) / EXPAND_PART_ROWS).cast(T.LongType())
     parts = (
-        big.withColumn("_part", F.explode(F.sequence(F.lit(0).cast(T.LongType()), last_part)))
+        df.where(n > 0)
+        .withColumn("_part", F.explode(F.sequence(F.lit(0).cast(T.LongType()), last_part)))
         .withColumn("_n", F.least(F.lit(EXPAND_PART_ROWS).cast(T.LongType()), n - F.col("_part") * EXPAND_PART_ROWS))
-        .repartition(*cols[:1], "_part")
+        .repartition(*cols, "_part")
     )
-    big = parts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*cols)
-    return small.unionByName(big)
+    return parts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*cols)
 
 
 def quarantine_bad_bars(landed: DataFrame) -> DataFrame:

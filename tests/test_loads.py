@@ -153,3 +153,26 @@ def test_stream_equals_batch_cleaning(spark):
         ("BBB", D[1]),
         ("CCC", D[2]),
     }
+
+
+def test_expand_copies_across_part_boundaries(spark):
+    counts = [1, cleaning.EXPAND_PART_ROWS, cleaning.EXPAND_PART_ROWS + 1, 200_000]
+    df = spark.createDataFrame([(f"r{i}", c) for i, c in enumerate(counts)], "name STRING, copies LONG")
+    out = cleaning.expand_copies(df).groupBy("name").count()
+    assert {r["name"]: r["count"] for r in out.collect()} == {f"r{i}": c for i, c in enumerate(counts)}
+
+
+def test_quarantine_of_a_row_landed_many_times(spark):
+    copies = 200_000
+    hot = spark.range(copies).select(
+        F.lit(1).cast("long").alias("seq"),
+        F.lit(1).cast("long").alias("batch_id"),
+        F.lit(dt.datetime(2024, 4, 1)).alias("landed_at"),
+        F.lit("AAA").alias("ticker"),
+        F.lit(D[0]).alias("date"),
+        *[F.lit(v).alias(c) for v, c in [(10.0, "open"), (11.0, "high"), (9.0, "low"), (10.0, "close"), (5.0, "volume")]],
+    )
+    landed = hot.unionByName(spark.createDataFrame(FILES[2], LANDED_SCHEMA))
+    reasons = cleaning.quarantine_bad_bars(landed).groupBy("reason").count()
+    assert {r["reason"]: r["count"] for r in reasons.collect()} == {"repeated_key": copies - 1, "invalid": 1}
+    assert cleaning.clean_bars(landed).count() == 4
