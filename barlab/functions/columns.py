@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -123,3 +123,26 @@ def utc_calendar_date(ts: str | Column) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / micros_per_day).cast("int"))
+
+
+_FIXED_WIDTH = (
+    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
+    T.DateType, T.TimestampType, T.TimestampNTZType,
+)
+
+
+def extreme_rows(df: DataFrame, keys: list[str], order: str, *, largest: bool = False) -> DataFrame:
+    """Per group of ``keys``, the row with the smallest (or largest) ``order``.
+
+    Rows tied on ``order`` must be copies.  When every other column is
+    fixed-width, each is taken by its own ``min_by``/``max_by``, so the
+    aggregate runs as a hash aggregate with map-side combine; ties are copies,
+    so the columns still come from one row.  Otherwise the row is taken as one
+    struct, which Spark aggregates by sorting.  Columns keep ``df``'s order.
+    """
+    pick = F.max_by if largest else F.min_by
+    others = [c for c in df.columns if c not in keys]
+    if all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in others):
+        return df.groupBy(*keys).agg(*[pick(c, F.col(order)).alias(c) for c in others]).select(*df.columns)
+    row = pick(F.struct(*others), F.col(order)).alias("_row")
+    return df.groupBy(*keys).agg(row).select(*keys, "_row.*").select(*df.columns)

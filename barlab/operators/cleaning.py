@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from barlab.functions.columns import (
     any_missing,
     date_from_text,
+    extreme_rows,
     is_missing,
     number_from_text,
     valid_bar,
@@ -84,27 +85,8 @@ def dedup_keep_first(df: DataFrame, keys: list[str] = KEY, order: str = "seq") -
 
     Rows tied on ``order`` are assumed to be copies.  Partial aggregation keeps
     one candidate per key and map task before the shuffle.
-
-    When every other column is fixed-width, each is taken by its own
-    ``min_by`` so the aggregate runs as a hash aggregate; ties on ``order``
-    are copies, so the columns still come from one row.  Otherwise the row is
-    taken as one struct, which Spark aggregates by sorting.
     """
-    others = [c for c in df.columns if c not in keys]
-    if all(_fixed_width(df.schema[c].dataType) for c in others):
-        firsts = [F.min_by(c, F.col(order)).alias(c) for c in others]
-        return df.groupBy(*keys).agg(*firsts).select(*df.columns)
-    first = F.min_by(F.struct(*others), F.col(order)).alias("_first")
-    return df.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*df.columns)
-
-
-def _fixed_width(data_type: T.DataType) -> bool:
-    """True for types a hash aggregate can keep in its buffer in place."""
-    return isinstance(
-        data_type,
-        (T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-         T.DateType, T.TimestampType, T.TimestampNTZType),
-    )
+    return extreme_rows(df, keys, order)
 
 
 def valid_bars(df: DataFrame) -> DataFrame:
@@ -228,8 +210,8 @@ def ignored_corrections(landed: DataFrame) -> DataFrame:
     is not checked.  One row per later ``seq`` (copies collapse).
     """
     complete = drop_incomplete(landed)
-    kept = complete.groupBy("ticker", "date").agg(
-        F.min_by(F.struct("seq", *VALUE_FIELDS), F.col("seq")).alias("k")
+    kept = dedup_keep_first(complete.select("seq", *BAR_COLUMNS)).select(
+        "ticker", "date", F.struct("seq", *VALUE_FIELDS).alias("k")
     )
     later = complete.groupBy("ticker", "date", "seq").agg(*[F.first(c).alias(c) for c in VALUE_FIELDS])
     joined = later.join(kept, ["ticker", "date"]).where(F.col("seq") > F.col("k.seq"))

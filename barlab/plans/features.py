@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlab.functions.columns import extreme_rows
 from barlab.operators.indicators import DEFAULTS, Periods, series_indicators
 from barlab.operators.series import RN, Layout
 from barlab.schema import FEATURE_COLUMNS, INDICATORS
@@ -49,9 +50,7 @@ def features_as_of(
 
 def latest_per_ticker(df: DataFrame) -> DataFrame:
     """Each ticker's row with the greatest date (one aggregate, no window)."""
-    others = [c for c in df.columns if c != "ticker"]
-    latest = F.max_by(F.struct(*others), F.col("date")).alias("_row")
-    return df.groupBy("ticker").agg(latest).select("ticker", "_row.*")
+    return extreme_rows(df, ["ticker"], "date", largest=True)
 
 
 def latest_signals(features: DataFrame) -> DataFrame:
