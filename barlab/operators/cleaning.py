@@ -248,10 +248,16 @@ def clean_text_bars(text: DataFrame) -> DataFrame:
 
     (1) drop lines with a NULL in any column (empty text is not NULL), (2) keep
     the first line per ``(ticker, date)`` text, (3) type it, (4) keep valid bars.
+
+    Numbers are converted before the de-duplication (conversion is per row, so
+    the result is the same) while the date stays text, the key as written;
+    with only fixed-width values left, the first line per key is taken by a
+    hash aggregate and the shuffle carries numbers, not text.
     """
     complete = text.where(~any_missing(text.schema))
-    first = dedup_keep_first(complete.select("seq", *BAR_COLUMNS))
-    typed = type_text_bars(first)
+    numbers = complete.select("seq", "ticker", "date", *[number_from_text(c).alias(c) for c in VALUE_FIELDS])
+    first = dedup_keep_first(numbers)
+    typed = first.select("ticker", date_from_text("date").alias("date"), *VALUE_FIELDS)
     return valid_bars(typed).select(*BAR_COLUMNS)
 
 
