@@ -10,6 +10,9 @@ Two flavours are used: EMA with ``a = 2 / (span + 1)`` and Wilder smoothing
 The kernel runs in ``mapInArrow`` over partitions sorted by
 ``(ticker, _chunk, date)``: one Arrow batch at a time, state carried across
 batches and reset when the series changes, so memory stays at one batch.
+Within a batch the recurrence is linear, ``y = b * y + c`` per row, so it is
+evaluated as a prefix scan with numpy array operations, not a Python loop
+over rows.
 The kernel is shipped to workers by value (see ``barlab``).
 """
 
@@ -23,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+
 def ema_alpha(span: float) -> float:
     """Smoothing factor of an EMA with the given span."""
     return 2 / (span + 1)
@@ -62,23 +66,9 @@ class KernelSpec:
         return fields
 
 
-def _step(y, g, x, a):
-    """One step of ``E(x, a)``: returns the new value and missing-run length."""
-    if x != x:
-        if y is None:
-            return None, 0
-        return y, g + 1
-    if y is None:
-        return x, 0
-    w = a / ((1.0 - a) ** (g + 1) + a) if g else a
-    return y + w * (x - y), 0
-
-
-def _ratio100(num, den):
-    """``100 * (num / den)``; missing when either is missing or ``den`` is 0."""
-    if num is None or den is None or den == 0:
-        return None
-    return 100 * (num / den)
+# Rows per scan block.  Large enough that numpy call overhead is small per
+# row, small enough that a held-back partial block costs little memory.
+BLOCK_ROWS = 16384
 
 
 def _new_series(batch: pa.RecordBatch) -> np.ndarray:
@@ -95,120 +85,218 @@ def _new_series(batch: pa.RecordBatch) -> np.ndarray:
     return starts
 
 
-def _floats(batch: pa.RecordBatch, name: str) -> list:
-    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64).tolist()
+def _segment_starts(starts: np.ndarray) -> np.ndarray:
+    """For each row, the index of the first row of its series within the batch."""
+    idx = np.arange(len(starts))
+    return np.maximum.accumulate(np.where(starts, idx, 0))
+
+
+def _linear_scan(b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Prefix composition of ``y_i = b_i * y_(i-1) + c_i``.
+
+    Returns ``(B, C)`` with ``y_i = B_i * y_before + C_i``, in ``log2(n)``
+    vector passes (a Hillis-Steele scan).  Every ``b`` is in ``[0, 1]``, so
+    the products never overflow.
+    """
+    B = b.copy()
+    C = c.copy()
+    k = 1
+    n = len(b)
+    while k < n:
+        C[k:] = B[k:] * C[:-k] + C[k:]
+        B[k:] = B[k:] * B[:-k]
+        k <<= 1
+    return B, C
+
+
+def smooth(
+    x: np.ndarray, a: float, starts: np.ndarray, seg_start: np.ndarray, state: tuple
+) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """``E(x, a)`` over one batch: returns ``(values, present, next_state)``.
+
+    ``starts`` flags rows that begin a new series; the batch's first series
+    continues from ``state = (y, gap)`` unless ``starts[0]``.  The second
+    result is False where the smoother has no value yet (its output is NULL).
+    With ``y = ref + z``, ``ref`` the series' seed, each row is a step
+    ``z = b * z + c``: a missing ``x`` repeats (``b = 1``), a series' first
+    present ``x`` seeds (``b = 0``), any other present ``x`` moves by its
+    weight ``w`` (``b = 1 - w, c = w * (x - ref)``).
+    """
+    n = len(x)
+    y0, g0 = state
+    idx = np.arange(n)
+    present = ~np.isnan(x)
+    cont = (not starts[0]) and y0 is not None
+    carried = (seg_start == 0) & cont
+    counted = np.cumsum(present)
+    before = np.where(seg_start > 0, counted[np.maximum(seg_start - 1, 0)], 0)
+    within = counted - before
+    seen = (within > 0) | carried
+    first = present & (within == 1) & ~carried
+    last_present = np.maximum.accumulate(np.where(present, idx, -1))
+    prev_present = np.concatenate(([-1], last_present[:-1]))
+    gap = np.where(prev_present >= seg_start, idx - prev_present - 1, np.where(carried, g0 + idx, 0))
+    w = np.where(gap > 0, a / ((1.0 - a) ** (gap + 1) + a), a)
+    # The scan runs on the deviation from the series' seed (or the carried
+    # value), so a constant stretch stays exactly constant and ties between
+    # smoothers stay exact, as in sequential evaluation.
+    last_first = np.maximum.accumulate(np.where(first, idx, -1))
+    ref = np.where(last_first >= 0, x[np.maximum(last_first, 0)], 0.0)
+    if cont:
+        ref = np.where(carried, y0, ref)
+    cut = first | (starts & ~present)
+    step = present & ~cut
+    b = np.where(step, 1.0 - w, np.where(cut, 0.0, 1.0))
+    c = np.where(step, w * np.where(step, x - ref, 0.0), 0.0)
+    _, z = _linear_scan(b, c)
+    y = np.where(seen, ref + z, np.nan)
+    if not seen[-1]:
+        nxt = (None, 0)
+    elif present[-1]:
+        nxt = (float(y[-1]), 0)
+    elif last_present[-1] >= seg_start[-1]:
+        nxt = (float(y[-1]), int(n - 1 - last_present[-1]))
+    else:
+        nxt = (float(y[-1]), int(g0 + n))
+    return y, seen, nxt
+
+
+def _ratio100(num: np.ndarray, num_ok: np.ndarray, den: np.ndarray, den_ok: np.ndarray):
+    """``100 * (num / den)`` and where it exists (both present, ``den != 0``)."""
+    ok = num_ok & den_ok & (den != 0)
+    with np.errstate(divide="ignore", invalid="ignore"):
+        value = 100 * (num / den)
+    return np.where(ok, value, np.nan), ok
+
 
+def _floats(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
 
-def _to_arrow(values: list, dtype: pa.DataType) -> pa.Array:
-    return pa.array(values, type=dtype)
 
+def _nullable(values: np.ndarray, ok: np.ndarray, dtype: pa.DataType = pa.float64()) -> pa.Array:
+    return pa.array(values, type=dtype, mask=~ok)
 
-def make_kernel(spec: KernelSpec, passthrough: list[str]):
-    """A ``mapInArrow`` function computing ``spec`` over sorted series."""
-    plain = spec.plain
-    ma = spec.ma
-    dmi = spec.dmi
-    rsi = spec.rsi
+
+def _key(batch: pa.RecordBatch, i: int) -> tuple:
+    return batch.column("ticker")[i].as_py(), batch.column("_chunk")[i].as_py()
+
+
+def _block(spec: KernelSpec, passthrough: list[str], batch: pa.RecordBatch, starts: np.ndarray, st: dict):
+    """Outputs for one block of rows; ``st`` carries state between blocks.
+
+    ``starts`` flags rows that begin a series; when the first row does not,
+    the block continues the series of the previous block.
+    """
+    n = batch.num_rows
+    if starts[0]:
+        st.clear()
+    seg = _segment_starts(starts)
+    out = {}
+
+    def run_smooth(name, xs, a):
+        y, ok, st[name] = smooth(xs, a, starts, seg, st.get(name, (None, 0)))
+        return y, ok
+
+    for name, src, a in spec.plain:
+        y, ok = run_smooth(name, _floats(batch, src), a)
+        out[name] = _nullable(y, ok)
+    if spec.ma:
+        src, af, asl = spec.ma
+        xs = _floats(batch, src)
+        f, f_ok = run_smooth("_ma_fast", xs, af)
+        sl, sl_ok = run_smooth("_ma_slow", xs, asl)
+        cross = np.where(f_ok & sl_ok & (f > sl), 1, -1).astype(np.int32)
+        prev = np.empty(n, dtype=np.int32)
+        prev[1:] = cross[:-1]
+        last = st.get("_ma_last")
+        prev[0] = last if last is not None else 0
+        prev_ok = ~starts
+        prev_ok[0] = (not starts[0]) and last is not None
+        st["_ma_last"] = int(cross[-1])
+        out["ma_cross"] = pa.array(cross, type=pa.int32())
+        out["prev_ma_cross"] = _nullable(prev, prev_ok, pa.int32())
+    if spec.dmi:
+        a, c_tr, c_p, c_m = spec.dmi
+        tr, tr_ok = run_smooth("_tr", _floats(batch, c_tr), a)
+        p, p_ok = run_smooth("_plus", _floats(batch, c_p), a)
+        m, m_ok = run_smooth("_minus", _floats(batch, c_m), a)
+        pdi, pdi_ok = _ratio100(p, p_ok, tr, tr_ok)
+        mdi, mdi_ok = _ratio100(m, m_ok, tr, tr_ok)
+        both = pdi_ok & mdi_ok
+        dx, dx_ok = _ratio100(np.abs(pdi - mdi), both, pdi + mdi, both)
+        adx, adx_ok = run_smooth("_dx", np.where(dx_ok, dx, np.nan), a)
+        out["atr"] = pa.array(np.where(tr_ok, tr, 0.0), type=pa.float64())
+        out["plus_di"] = _nullable(pdi, pdi_ok)
+        out["minus_di"] = _nullable(mdi, mdi_ok)
+        out["dx"] = _nullable(dx, dx_ok)
+        out["adx"] = pa.array(np.where(adx_ok, adx, 0.0), type=pa.float64())
+    if spec.rsi:
+        a, c_g, c_l = spec.rsi
+        g, g_ok = run_smooth("_gain", _floats(batch, c_g), a)
+        lo, lo_ok = run_smooth("_loss", _floats(batch, c_l), a)
+        both = g_ok & lo_ok
+        with np.errstate(divide="ignore", invalid="ignore"):
+            r = 100 - (100 / (1 + g / lo))
+        out["rsi"] = pa.array(np.where(both & (lo > 0), r, np.where(both & (g > 0), 100.0, 0.0)), type=pa.float64())
+    arrays = [batch.column(c) for c in passthrough] + list(out.values())
+    return pa.RecordBatch.from_arrays(arrays, names=list(passthrough) + list(out.keys()))
+
+
+def make_kernel(spec: KernelSpec, passthrough: list[str], block_rows: int = BLOCK_ROWS):
+    """A ``mapInArrow`` function computing ``spec`` over sorted series.
+
+    Rows are computed in blocks of ``block_rows`` consecutive rows of a series
+    (a series' last block may be shorter) with whole-array numpy operations;
+    only the state at a block's end is carried to the next block.  Blocks are
+    fixed by each row's position in its series, not by the Arrow batches, so
+    results do not depend on how the input is batched: the rows of a block
+    that a batch cuts off wait for the next batch.
+    """
 
     def run(batches):
         key = None
-        st = {}
-        for batch in batches:
-            n = batch.num_rows
-            if n == 0:
+        pos = 0
+        st: dict = {}
+        pending = None
+        for batch in _with_end(batches):
+            if batch is None:
+                if pending is None:
+                    return
+                buf = pending
+            elif batch.num_rows == 0:
                 continue
-            starts = _new_series(batch)
-            first_key = (batch.column("ticker")[0].as_py(), batch.column("_chunk")[0].as_py())
-            starts[0] = first_key != key
-            key = (batch.column("ticker")[n - 1].as_py(), batch.column("_chunk")[n - 1].as_py())
-            starts_l = starts.tolist()
-            out = {}
-            for name, src, a in plain:
-                xs = _floats(batch, src)
-                ys = [None] * n
-                y, g = st.get(name, (None, 0))
-                for i in range(n):
-                    if starts_l[i]:
-                        y, g = None, 0
-                    y, g = _step(y, g, xs[i], a)
-                    ys[i] = y
-                st[name] = (y, g)
-                out[name] = _to_arrow(ys, pa.float64())
-            if ma:
-                src, af, asl = ma
-                xs = _floats(batch, src)
-                res = [0] * n
-                prev = [None] * n
-                (f, gf), (s, gs), last = st.get("_ma", ((None, 0), (None, 0), None))
-                for i in range(n):
-                    if starts_l[i]:
-                        f, gf, s, gs, last = None, 0, None, 0, None
-                    x = xs[i]
-                    f, gf = _step(f, gf, x, af)
-                    s, gs = _step(s, gs, x, asl)
-                    state = 1 if (f is not None and s is not None and f > s) else -1
-                    res[i] = state
-                    prev[i] = last
-                    last = state
-                st["_ma"] = ((f, gf), (s, gs), last)
-                out["ma_cross"] = _to_arrow(res, pa.int32())
-                out["prev_ma_cross"] = _to_arrow(prev, pa.int32())
-            if dmi:
-                a, c_tr, c_p, c_m = dmi
-                trs, ps, ms = _floats(batch, c_tr), _floats(batch, c_p), _floats(batch, c_m)
-                atr, pdi, mdi, dxs, adx = ([None] * n for _ in range(5))
-                tr_s, p_s, m_s, x_s = st.get("_dmi", ((None, 0),) * 4)
-                tr_y, tr_g = tr_s
-                p_y, p_g = p_s
-                m_y, m_g = m_s
-                x_y, x_g = x_s
-                for i in range(n):
-                    if starts_l[i]:
-                        tr_y = p_y = m_y = x_y = None
-                        tr_g = p_g = m_g = x_g = 0
-                    tr_y, tr_g = _step(tr_y, tr_g, trs[i], a)
-                    p_y, p_g = _step(p_y, p_g, ps[i], a)
-                    m_y, m_g = _step(m_y, m_g, ms[i], a)
-                    p = _ratio100(p_y, tr_y)
-                    m = _ratio100(m_y, tr_y)
-                    dx = None
-                    if p is not None and m is not None:
-                        dx = _ratio100(abs(p - m), p + m)
-                    x_y, x_g = _step(x_y, x_g, float("nan") if dx is None else dx, a)
-                    atr[i] = tr_y if tr_y is not None else 0.0
-                    pdi[i], mdi[i], dxs[i] = p, m, dx
-                    adx[i] = x_y if x_y is not None else 0.0
-                st["_dmi"] = ((tr_y, tr_g), (p_y, p_g), (m_y, m_g), (x_y, x_g))
-                for name, vals in zip(("atr", "plus_di", "minus_di", "dx", "adx"), (atr, pdi, mdi, dxs, adx)):
-                    out[name] = _to_arrow(vals, pa.float64())
-            if rsi:
-                a, c_g, c_l = rsi
-                gs_, ls_ = _floats(batch, c_g), _floats(batch, c_l)
-                res = [0.0] * n
-                (gy, gg), (ly, lg) = st.get("_rsi", ((None, 0), (None, 0)))
-                for i in range(n):
-                    if starts_l[i]:
-                        gy, gg, ly, lg = None, 0, None, 0
-                    gy, gg = _step(gy, gg, gs_[i], a)
-                    ly, lg = _step(ly, lg, ls_[i], a)
-                    if gy is None or ly is None:
-                        r = 0.0
-                    elif ly > 0:
-                        r = 100 - (100 / (1 + gy / ly))
-                    elif gy > 0:
-                        r = 100.0
-                    else:
-                        r = 0.0
-                    res[i] = r
-                st["_rsi"] = ((gy, gg), (ly, lg))
-                out["rsi"] = _to_arrow(res, pa.float64())
-            arrays = [batch.column(c) for c in passthrough] + list(out.values())
-            names = list(passthrough) + list(out.keys())
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
+            elif pending is None:
+                buf = batch
+            else:
+                buf = pa.Table.from_batches([pending, batch]).combine_chunks().to_batches()[0]
+            n = buf.num_rows
+            starts = _new_series(buf)
+            starts[0] = _key(buf, 0) != key
+            seg = _segment_starts(starts)
+            carried = (seg == 0) & (not starts[0])
+            position = np.arange(n) - seg + np.where(carried, pos, 0)
+            edges = np.flatnonzero(starts | (position % block_rows == 0)).tolist()
+            cut = n if batch is None else edges[-1]
+            bounds = [e for e in edges if e < cut] + [cut]
+            for lo, hi in zip(bounds, bounds[1:]):
+                yield _block(spec, passthrough, buf.slice(lo, hi - lo), starts[lo:hi].copy(), st)
+            if cut > 0:
+                key = _key(buf, cut - 1)
+            if cut < n:
+                pos = int(position[cut])
+                pending = buf.slice(cut)
+            else:
+                pending = None
 
     return run
 
 
+def _with_end(batches):
+    """The batches, then ``None`` to mark the end of the input."""
+    yield from batches
+    yield None
+
+
 def apply_kernel(df: DataFrame, spec: KernelSpec, passthrough: list[str]) -> DataFrame:
     """Runs the kernel over ``df``, which must be sorted by series within partitions.
 
