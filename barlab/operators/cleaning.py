@@ -162,20 +162,29 @@ def classify_landed(landed: DataFrame) -> DataFrame:
 
 
 def expand_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:
-    """One row per copy.  Counts are first split into parts of at most
-    ``EXPAND_PART_ROWS`` copies, and the parts are spread over the cluster
-    before they are expanded, so no single task emits an unbounded number of
-    rows however many copies one row has."""
+    """One row per copy, so no single task emits an unbounded number of rows.
+
+    Rows with at most ``EXPAND_PART_ROWS`` copies are expanded where they
+    are.  Larger counts are split into parts of that size, the parts are
+    spread over the cluster, and only then expanded; only those rare rows
+    are shuffled.
+    """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col)
+    small = df.where((n > 0) & (n <= EXPAND_PART_ROWS)).withColumn("_n", n.cast("int"))
     last_part = ((n - 1) / EXPAND_PART_ROWS).cast(T.LongType())
-    parts = (
-        df.where(n > 0)
+    large = (
+        df.where(n > EXPAND_PART_ROWS)
         .withColumn("_part", F.explode(F.sequence(F.lit(0).cast(T.LongType()), last_part)))
-        .withColumn("_n", F.least(F.lit(EXPAND_PART_ROWS).cast(T.LongType()), n - F.col("_part") * EXPAND_PART_ROWS))
+        .withColumn(
+            "_n",
+            F.least(F.lit(EXPAND_PART_ROWS).cast(T.LongType()), n - F.col("_part") * EXPAND_PART_ROWS).cast("int"),
+        )
         .repartition(*cols, "_part")
+        .drop("_part")
     )
-    return parts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*cols)
+    parts = small.unionByName(large)
+    return parts.withColumn("_i", F.explode(F.sequence(F.lit(1), F.col("_n")))).select(*cols)
 
 
 def quarantine_bad_bars(landed: DataFrame) -> DataFrame:
