@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,16 +43,43 @@ DECIDED_SCHEMA = T.StructType(
 STATE_SCHEMA = "first_seq LONG"
 
 
+def _with_reason(rows: pd.DataFrame, reason: str | None) -> pd.DataFrame:
+    return rows.drop(columns=["_valid"]).assign(reason=reason)[DECIDED_SCHEMA.fieldNames()]
+
+
 def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one key within one micro-batch, with the reason each is rejected."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("seq", kind="stable")
-    reasons = [REPEATED_KEY] * len(rows)
-    if not state.exists:
-        first = rows.iloc[0]
-        reasons[0] = None if bool(first["_valid"]) else INVALID
-        state.update((int(first["seq"]),))
-    out = rows.drop(columns=["_valid"]).assign(reason=reasons)
-    yield out[DECIDED_SCHEMA.fieldNames()]
+    """Rows of one key within one micro-batch, with the reason each is rejected.
+
+    The key's rows arrive in Arrow-sized chunks and are streamed through:
+    only the earliest row seen so far is held back, every other row is
+    emitted at once, so memory stays at one chunk however many rows the key
+    has.  Rows tied on ``seq`` are copies; one of them decides the key.
+    """
+    decided = state.exists
+    candidate = None
+    for chunk in batches:
+        if chunk.empty:
+            continue
+        if decided:
+            yield _with_reason(chunk, REPEATED_KEY)
+            continue
+        i = int(chunk["seq"].to_numpy().argmin())
+        rest = np.ones(len(chunk), dtype=bool)
+        rest[i] = False
+        best = chunk.iloc[[i]]
+        later = [chunk[rest]]
+        if candidate is None or best["seq"].iloc[0] < candidate["seq"].iloc[0]:
+            if candidate is not None:
+                later.append(candidate)
+            candidate = best
+        else:
+            later.append(best)
+        later = pd.concat(later, ignore_index=True)
+        if len(later):
+            yield _with_reason(later, REPEATED_KEY)
+    if candidate is not None:
+        state.update((int(candidate["seq"].iloc[0]),))
+        yield _with_reason(candidate, None if bool(candidate["_valid"].iloc[0]) else INVALID)
 
 
 def decide_landed(stream: DataFrame) -> DataFrame:

@@ -120,22 +120,29 @@ FILES = [
 ]
 
 
-def write_landed_files(spark, folder):
-    for i, rows in enumerate(FILES):
+def write_landed_files(spark, folder, files=None):
+    for i, rows in enumerate(files or FILES):
         spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"part{i}"))
         for name in os.listdir(os.path.join(folder, f"part{i}")):
             if name.endswith(".parquet"):
                 os.replace(os.path.join(folder, f"part{i}", name), os.path.join(folder, f"landed_{i}.parquet"))
 
 
-def test_stream_equals_batch_cleaning(spark):
+@pytest.mark.parametrize("rows_per_chunk", [None, "1"])
+def test_stream_equals_batch_cleaning(spark, rows_per_chunk):
     source = tempfile.mkdtemp(prefix="barlab-stream-src-")
     write_landed_files(spark, source)
     landed = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(source, "landed_*.parquet"))
 
-    cleaned, quarantine = landing.streamed_bar_landing(
-        spark, source, run_folder(spark, "test-landing"), pattern="landed_*.parquet", files_per_batch=1
-    )
+    # One row per Arrow chunk hands each key's rows to the decider in pieces.
+    if rows_per_chunk:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_chunk)
+    try:
+        cleaned, quarantine = landing.streamed_bar_landing(
+            spark, source, run_folder(spark, "test-landing"), pattern="landed_*.parquet", files_per_batch=1
+        )
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert_same_rows(cleaned.toPandas(), cleaning.clean_bars(landed).toPandas(), rel=0.0)
 
     batch_reasons = cleaning.quarantine_bad_bars(landed).groupBy("reason").count()
@@ -176,3 +183,37 @@ def test_quarantine_of_a_row_landed_many_times(spark):
     reasons = cleaning.quarantine_bad_bars(landed).groupBy("reason").count()
     assert {r["reason"]: r["count"] for r in reasons.collect()} == {"repeated_key": copies - 1, "invalid": 1}
     assert cleaning.clean_bars(landed).count() == 4
+
+
+# One made-up file where a key repeats many times within one micro-batch: a
+# later correction written first, the first arrival, its copies, an
+# incomplete row, and an invalid first arrival of a second key.
+HOT_KEY_FILE = [
+    landed_row(9, 1, "HOT", D[0], 10, 12, 9, 11, 100),
+    *[landed_row(3, 1, "HOT", D[0], 10, 11, 9, 10, 100) for _ in range(5)],
+    landed_row(2, 1, "HOT", D[0], 10, 11, 9, None, 100),
+    landed_row(7, 1, "HOT", D[0], 10, 13, 9, 12, 100),
+    landed_row(4, 1, "BAD", D[0], 5, 4, 6, 5, 10),
+    landed_row(8, 1, "BAD", D[0], 5, 6, 4, 5, 10),
+]
+
+
+@pytest.mark.parametrize("rows_per_chunk", [None, "1", "3"])
+def test_stream_decides_a_hot_key_in_pieces(spark, rows_per_chunk):
+    source = tempfile.mkdtemp(prefix="barlab-stream-hot-")
+    write_landed_files(spark, source, [HOT_KEY_FILE])
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(source, "landed_*.parquet"))
+    if rows_per_chunk:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_chunk)
+    try:
+        cleaned, quarantine = landing.streamed_bar_landing(
+            spark, source, run_folder(spark, "test-landing-hot"), pattern="landed_*.parquet"
+        )
+        cleaned_rows, quarantined = cleaned.toPandas(), quarantine.toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same_rows(cleaned_rows, cleaning.clean_bars(landed).toPandas(), rel=0.0)
+    assert cleaned_rows["close"].tolist() == [10.0]
+    expected = cleaning.quarantine_bad_bars(landed).toPandas()
+    assert_same_rows(quarantined[expected.columns.tolist()], expected, rel=0.0)
+    assert sorted(quarantined["reason"]) == ["incomplete"] + ["invalid"] + ["repeated_key"] * 7
