@@ -4,6 +4,12 @@ Every load runs the same tail: the second clean (feature rows with any
 missing value are dropped, which removes rows whose VWAP is undefined), then
 ``PriceTable.insert_if_absent``, which converts, checks every constraint and
 appends only unseen keys, all or nothing.
+
+Cleaned bars are written once under the session's checkpoint folder and read
+back before the features are computed.  The feature job first counts rows
+per ticker to plan its chunks; reading the written bars keeps that count
+from recomputing the cleaning, and a lost executor later in the job costs a
+re-read, not a re-clean.
 """
 
 from __future__ import annotations
@@ -19,6 +25,7 @@ from barlab.operators.cleaning import clean_bars, clean_snapshot, clean_text_bar
 from barlab.plans.features import all_features
 from barlab.plans.reports import stage_metrics
 from barlab.schema import BAR_COLUMNS
+from barlab.session import run_folder
 from barlab.sources.price_table import LoadRejected, PriceTable
 from barlab.sources.snapshot import snapshot_to_long
 
@@ -28,6 +35,14 @@ def second_clean(features: DataFrame) -> DataFrame:
     return features.na.drop("any")
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once to a new folder under the checkpoint folder, read back."""
+    spark = df.sparkSession
+    folder = run_folder(spark, purpose)
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def load_features(features: DataFrame, table: PriceTable) -> DataFrame:
     """Second clean, then insert the rows whose key is not stored; returns them."""
     return table.insert_if_absent(second_clean(features)).appended
@@ -35,7 +50,7 @@ def load_features(features: DataFrame, table: PriceTable) -> DataFrame:
 
 def feed_full_load(landed: DataFrame, table: PriceTable) -> DataFrame:
     """Landed feed -> cleaned bars -> features -> new keys appended to ``table``."""
-    return load_features(all_features(clean_bars(landed)), table)
+    return load_features(all_features(staged(clean_bars(landed), "cleaned-bars")), table)
 
 
 def snapshot_bars(wide: DataFrame) -> DataFrame:
@@ -45,12 +60,12 @@ def snapshot_bars(wide: DataFrame) -> DataFrame:
 
 def snapshot_full_load(wide: DataFrame, table: PriceTable) -> DataFrame:
     """Wide snapshot -> long bars -> clean -> features -> clean again -> new keys."""
-    return load_features(all_features(snapshot_bars(wide)), table)
+    return load_features(all_features(staged(snapshot_bars(wide), "snapshot-bars")), table)
 
 
 def text_full_load(text: DataFrame, table: PriceTable) -> DataFrame:
     """CSV drops -> cleaned typed bars -> features -> new keys appended to ``table``."""
-    return load_features(all_features(clean_text_bars(text)), table)
+    return load_features(all_features(staged(clean_text_bars(text), "text-bars")), table)
 
 
 def incremental_refresh(
@@ -66,7 +81,7 @@ def incremental_refresh(
     start, end = lookback_range(as_of, months)
     history = clean.where(F.col("date") < end)
     affected = history.where(F.col("date") >= start).select("ticker").distinct()
-    batch = all_features(history.join(affected, "ticker", "left_semi"))
+    batch = all_features(staged(history.join(affected, "ticker", "left_semi"), "refresh-bars"))
     return load_features(batch, table)
 
 
