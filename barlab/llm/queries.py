@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from barlab.llm import mixing, quality
+from barlab.llm import language, mixing, quality, repeats, shingle_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -19,3 +20,19 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document, learned from the labelled ones."""
     return quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the 200-byte strings that occur more than once."""
+    left = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return shingle_join.near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the labelled ones."""
+    return language.predict_languages(_table(spark, folder, "documents"))
