@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, mixing, quality, repeats, shingle_join
+from barlab.llm import language, lines, mixing, quality, repeats, shingle_join
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -36,3 +36,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones."""
     return language.predict_languages(_table(spark, folder, "documents"))
+
+
+def documents_without_known_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that the corpus had before it, exactly or but for an edit."""
+    documents = _table(spark, folder, "documents")
+    return lines.drop_known_lines(documents.select("doc_id", "text"))
