@@ -1,14 +1,17 @@
 """Removal of lines that a corpus already has, exactly or up to a few edits.
 
-Lines are joined by edit distance over segments: a line is cut into one segment
-more than the edits allowed, so at least one segment survives in any line close
-enough.  Each line looks its substrings up among the segments of lines of equal or
-slightly smaller length, only where that many edits can have moved them.  Pairs
-found are verified with a banded edit distance.  All of it is DataFrame functions.
+Lines are joined by edit distance over segments.  With one segment more than the
+edits allowed, at least one survives in any line close enough; here one more is cut,
+so two survive, and lines that share only a stock phrase do not meet.  Each line
+looks its substrings up among the segments of lines of equal or slightly smaller
+length, only where that many edits can have moved them.  Pairs found are verified
+with a banded edit distance.  All of it is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,18 +27,23 @@ def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
 
 
 def _segment_keys(most_edits: int) -> Column:
-    """The segment of the line itself, and every substring that can be a segment of a close line not longer."""
-    keys, count = [], most_edits + 1
-    for shorter in range(most_edits + 1):
+    """Pairs of the line's own segments, and every pair of substrings that can be one in a close line not longer."""
+    keys, count = [], most_edits + 2
+    moves = range(-most_edits, most_edits + 1)
+    for shorter, i, j, a, b in product(range(most_edits + 1), range(count), range(count), moves, moves):
+        # edits before, between and after two untouched segments account for how far those have moved
+        if i >= j or abs(a) + abs(b - a) + abs(shorter - b) > most_edits:
+            continue
+        if (i == 0 and a) or (j == i + 1 and a != b) or (j == count - 1 and b != shorter):
+            continue
         length = F.length("line") - shorter
         base, longer = F.floor(length / count).cast("int"), (length % count).cast("int")
-        for i in range(count):
-            start = base * i + F.greatest(F.lit(0), longer - (count - i))
-            size = base + (F.lit(i) >= count - longer).cast("int")
-            low, high = max(-i, shorter - (most_edits - i)), min(i, shorter + (most_edits - i))
-            for shift in range(low, high + 1):
-                key = F.xxhash64(length, F.lit(i), F.substring("line", start + shift + 1, size))
-                keys.append(F.struct(key.alias("key"), F.lit(shorter == 0 and shift == 0).alias("segment")))
+        parts = []
+        for k, move in ((i, a), (j, b)):
+            start = base * k + F.greatest(F.lit(0), longer - (count - k))
+            parts.append(F.substring("line", start + move + 1, base + (F.lit(k) >= count - longer).cast("int")))
+        key = F.xxhash64(length, F.lit(i), F.lit(j), *parts)
+        keys.append(F.struct(key.alias("key"), F.lit(shorter == a == b == 0).alias("segment")))
     return F.array(*keys)
 
 
