@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, lines, mixing, quality, repeats, shingle_join
+from barlab.llm import language, lines, mixing, pieces, quality, repeats, shingle_join, toxicity, vector_groups, vector_search
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +44,24 @@ def documents_without_known_lines(spark: SparkSession, folder: str) -> DataFrame
     """Every document without the lines that the corpus had before it, exactly or but for an edit."""
     documents = _table(spark, folder, "documents")
     return lines.drop_known_lines(documents.select("doc_id", "text"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document, learned from the labelled ones."""
+    return toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_pieces(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """The SentencePiece ids of every document; the model file lies in ``TOKENIZER_DIR`` unless given."""
+    path = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_pieces(_table(spark, folder, "documents"), pieces.read_model(path))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every embedding belongs to."""
+    return vector_groups.near_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return vector_search.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
