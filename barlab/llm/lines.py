@@ -38,10 +38,9 @@ def _segment_keys(most_edits: int) -> Column:
             continue
         length = F.length("line") - shorter
         base, longer = F.floor(length / count).cast("int"), (length % count).cast("int")
-        parts = []
-        for k, move in ((i, a), (j, b)):
-            start = base * k + F.greatest(F.lit(0), longer - (count - k))
-            parts.append(F.substring("line", start + move + 1, base + (F.lit(k) >= count - longer).cast("int")))
+        start = [base * k + F.greatest(F.lit(0), longer - (count - k)) for k in range(count + 1)]
+        runs = [(i, j + 1, a)] if j == i + 1 else [(i, i + 1, a), (j, j + 1, b)]
+        parts = [F.substring("line", start[k] + move + 1, start[end] - start[k]) for k, end, move in runs]
         key = F.xxhash64(length, F.lit(i), F.lit(j), *parts)
         keys.append(F.struct(key.alias("key"), F.lit(shorter == a == b == 0).alias("segment")))
     return F.array(*keys)
