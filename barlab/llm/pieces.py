@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 MARK = "▁"
-_REMEMBERED = 1_000_000
+_REMEMBERED = 600_000
 _WORD = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
 
 
@@ -92,8 +93,11 @@ class Transducer(dict):
         self._ids = {p: i for i, (p, kind) in enumerate(zip(model.pieces, model.kinds)) if kind == 1}
         self._scores = model.scores
         self._bytes_at = model.bytes_at
-        self._longest = max(map(len, self._ids))
+        self._longest: dict[str, int] = {}  # of the pieces that begin with these one or two characters
+        for piece in self._ids:
+            self._longest[piece[:2]] = max(self._longest.get(piece[:2], 1), len(piece))
         self._prefix = MARK if model.prefix else ""
+        self._older: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
         self._written = [
             bytes([i - self._bytes_at]) if kind == 6 else p.replace(MARK, " ").encode() if kind == 1 else b""
@@ -126,11 +130,11 @@ class Transducer(dict):
         """
         ids, closed = self._ids, set()
         path: list[str] = []
-        before, at, size = "", 0, min(self._longest, len(word))
+        before, at, size = "", 0, self._longest.get(word[:2], 1)
         while at < len(word):
             while size:
                 piece = word[at : at + size]
-                if (piece in ids or size == 1) and at + size not in closed:
+                if len(piece) == size and (piece in ids or size == 1) and at + size not in closed:
                     # a character without a piece merges with nothing
                     if before not in ids or piece not in ids or self._stay_apart(before, piece):
                         break
@@ -138,7 +142,7 @@ class Transducer(dict):
             if size:
                 path.append(piece)
                 before, at = piece, at + size
-                size = min(self._longest, len(word) - at)
+                size = self._longest.get(word[at : at + 2], 1)
             else:
                 closed.add(at)
                 size = len(path.pop())
@@ -150,8 +154,9 @@ class Transducer(dict):
         return found
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self._path(word), np.int32).tobytes()
+        ids = self._older.get(word) or array("i", self._path(word)).tobytes()
         if len(self) >= _REMEMBERED:
+            self._older = dict(self)
             self.clear()
         if len(word) <= 64:
             self[word] = ids
