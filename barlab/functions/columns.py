@@ -18,9 +18,9 @@ from barlab.schema import STORED_DECIMAL, STORED_DECIMAL_LIMIT
 
 # A number as text: optional sign, digits with an optional decimal part and an
 # optional exponent, e.g. 12, 77.84, 1.23e+06.  Anything else is not a number.
-NUMBER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A calendar date as text, YYYY-MM-DD.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def col(c: str | Column) -> Column:
@@ -92,8 +92,8 @@ def date_from_text(c: str | Column) -> Column:
     value.
     """
     c = col(c)
-    parsed = F.when(c.rlike(DATE_TEXT_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd")))
-    parsed = parsed.cast(T.TimestampNTZType())
+    # by way of DATE, so that no session time zone moves or skips midnight
+    parsed = F.when(c.rlike(DATE_TEXT_PATTERN), c.try_cast(T.DateType())).cast(T.TimestampNTZType())
     return F.when(c.isNull(), F.lit(None).cast(T.TimestampNTZType())).when(
         parsed.isNull(), F.raise_error(F.concat(F.lit("date is not YYYY-MM-DD: "), c))
     ).otherwise(parsed).cast(T.TimestampNTZType())

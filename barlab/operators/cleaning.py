@@ -267,7 +267,8 @@ def clean_text_bars(text: DataFrame) -> DataFrame:
     numbers = complete.select("seq", "ticker", "date", *[number_from_text(c).alias(c) for c in VALUE_FIELDS])
     first = dedup_keep_first(numbers)
     typed = first.select("ticker", date_from_text("date").alias("date"), *VALUE_FIELDS)
-    return valid_bars(typed).select(*BAR_COLUMNS)
+    # No date is NULL here.  The filter makes Spark parse dates before it drops invalid bars.
+    return valid_bars(typed.where("date is not null")).select(*BAR_COLUMNS)
 
 
 def clean_snapshot(long_bars: DataFrame) -> DataFrame:
