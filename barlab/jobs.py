@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from barlab.operators import cleaning
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
+from barlab.operators.series import Layout
 from barlab.plans import features as feat
 from barlab.plans import reports
 from barlab.schema import BAR_COLUMNS, KEY
@@ -50,6 +51,15 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_bars(landed(spark, folder))
 
 
+def feed_layout(spark: SparkSession, folder: str) -> Layout:
+    """Looks for long tickers in the landed feed, so the bars are cleaned only once."""
+    return Layout(counted=landed(spark, folder).select("ticker"))
+
+
+def features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.all_features(cleaned(spark, folder), layout=feed_layout(spark, folder))
+
+
 # Cleaning and audits of the landed feed.
 
 
@@ -132,13 +142,13 @@ def vendor_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
     bars = cleaned(spark, folder)
-    return reports.load_report(bars, feat.all_features(bars), stored(spark, folder))
+    return reports.load_report(bars, feat.all_features(bars, layout=feed_layout(spark, folder)), stored(spark, folder))
 
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     raw = landed(spark, folder)
     bars = cleaning.clean_bars(raw)
-    return reports.stage_metrics(raw, bars, feat.all_features(bars))
+    return reports.stage_metrics(raw, bars, feat.all_features(bars, layout=feed_layout(spark, folder)))
 
 
 def backfill_horizon(spark: SparkSession, folder: str) -> DataFrame:
@@ -170,51 +180,53 @@ def long_to_wide_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def all_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.all_features(cleaned(spark, folder))
+    return features(spark, folder)
 
 
 def features_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.features_as_of(cleaned(spark, folder), FEATURES_AS_OF)
+    return feat.features_as_of(cleaned(spark, folder), FEATURES_AS_OF, layout=feed_layout(spark, folder))
 
 
 def latest_signals(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.latest_signals(feat.all_features(cleaned(spark, folder)))
+    return feat.latest_signals(features(spark, folder))
 
 
 def signal_flips(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.signal_flips(cleaned(spark, folder))
+    return feat.signal_flips(cleaned(spark, folder), layout=feed_layout(spark, folder))
 
 
 def trend_screen(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.trend_screen(feat.latest_signals(feat.all_features(cleaned(spark, folder))))
+    return feat.trend_screen(feat.latest_signals(features(spark, folder)))
 
 
 def oversold_screen(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.oversold_screen(feat.all_features(cleaned(spark, folder)))
+    return feat.oversold_screen(features(spark, folder))
 
 
 def market_breadth(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.market_breadth(feat.all_features(cleaned(spark, folder)))
+    return feat.market_breadth(features(spark, folder))
 
 
 def volume_spike_screen(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.volume_spike_screen(cleaned(spark, folder))
+    return feat.volume_spike_screen(cleaned(spark, folder), layout=feed_layout(spark, folder))
 
 
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
-    return price_table.conform_to_table(feat.all_features(cleaned(spark, folder)))
+    return price_table.conform_to_table(features(spark, folder))
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    return price_table.check_constraints(feat.all_features(cleaned(spark, folder)))
+    return price_table.check_constraints(features(spark, folder))
 
 
 # Single indicators and series primitives on the cleaned bars (no warm-up trim).
 
 
 def _indicator(spark: SparkSession, folder: str, outputs: list[str], keep: list[str] | None = None) -> DataFrame:
-    out = series_indicators(cleaned(spark, folder), outputs, keep=keep)
-    return out.select(*(keep or KEY), *outputs)
+    keep = keep or KEY
+    return series_indicators(cleaned(spark, folder), outputs, keep=keep, layout=feed_layout(spark, folder)).select(
+        *keep, *outputs
+    )
 
 
 def ma_cross(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,7 +238,7 @@ def mean_reversion(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warmup_trim(spark: SparkSession, folder: str) -> DataFrame:
-    out = series_indicators(cleaned(spark, folder), ["mean_reversion"])
+    out = series_indicators(cleaned(spark, folder), ["mean_reversion"], layout=feed_layout(spark, folder))
     return out.where(out["_rn"] > 14).select(*BAR_COLUMNS, "mean_reversion")
 
 

@@ -35,8 +35,7 @@ from barlab.operators.series import (
     trailing,
 )
 from barlab.operators.smoothing import KernelSpec, apply_kernel, ema_alpha, wilder_alpha
-from barlab.schema import BAR_COLUMNS
-
+from barlab.schema import BAR_COLUMNS, KEY
 
 
 @dataclass(frozen=True)
@@ -174,7 +173,7 @@ def series_indicators(
         raise ValueError(f"unknown indicators: {sorted(unknown)}")
     keep = list(keep or BAR_COLUMNS)
     p = periods
-    laid = series_layout(bars.select(*dict.fromkeys(keep + BAR_COLUMNS)), layout)
+    laid = series_layout(bars.select(*dict.fromkeys([*KEY, *keep, *BAR_COLUMNS])), layout)
     rn = F.col(RN)
     in_hist = rn >= start_row
     first_hist = rn == start_row
@@ -247,7 +246,6 @@ def series_indicators(
         )
         window_outputs = [c for c in staged.columns if c in wanted and c not in KERNEL_OUTPUTS]
         passthrough = list(dict.fromkeys(keep + [RN, HALO, CHUNK] + window_outputs))
-        staged = staged.sortWithinPartitions("ticker", CHUNK, "date")
         staged = apply_kernel(staged, spec, passthrough)
 
     result = drop_halo(staged)

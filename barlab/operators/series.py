@@ -10,9 +10,10 @@ whole job.
 ``chunk_rows`` consecutive rows.  Every chunk after the first also receives
 the last ``halo_rows`` (or more) rows of the chunk before it, flagged as halo.
 Windows and recurrences then run per ``(ticker, chunk)``; halo rows give the
-lags and trailing frames their exact history and warm the recursive
-smoothers up, and are dropped from the output.  Each row also gets its global
-1-based position ``_rn`` within its ticker, so warm-up rules stay exact.
+lags and trailing frames their exact history and the recursive smoothers a
+first guess at their state (see ``barlab.operators.smoothing``), and are
+dropped from the output.  Each row also gets its global 1-based position
+``_rn`` within its ticker, so warm-up rules stay exact.
 
 Chunks are built from whole calendar days.  The chunk plan needs per-day
 counts of long tickers only; short tickers (the usual case) take chunk 0 with
@@ -33,22 +34,29 @@ CHUNK = "_chunk"
 HALO = "_halo"
 RN = "_rn"
 BASE = "_base"
+LONG = "_long"
+OPENS = "_opens"
 
 # About one million rows per chunk: a few seconds of work for one task.
 DEFAULT_CHUNK_ROWS = 1 << 20
 # Halo length.  The slowest smoother forgets its start at a rate of 2/201 per
-# row; after 6,000 rows a different start weighs less than 1e-26, far below
-# double precision, so chunked results equal the sequential ones to the last
-# printed digit.
+# row, so after 6,000 rows of moving prices its state no longer depends on where
+# it began.  A shorter halo costs repeated passes, never exactness.
 DEFAULT_HALO_ROWS = 6000
-# Chunk plans with more rows than this are joined by shuffle instead of broadcast.
-BROADCAST_PLAN_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
 class Layout:
+    """Chunk and halo lengths, and optionally a cheaper frame to count tickers in.
+
+    ``counted`` has a ``ticker`` column and at least as many rows of each ticker
+    as the bars, such as the feed they were cleaned from.  If no ticker is long
+    there, the bars themselves need no count.
+    """
+
     chunk_rows: int = DEFAULT_CHUNK_ROWS
     halo_rows: int = DEFAULT_HALO_ROWS
+    counted: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.halo_rows < 20:
@@ -104,32 +112,33 @@ def _chunk_plan(bars: DataFrame, layout: Layout, long_tickers: DataFrame) -> Dat
     return days.select(SERIES_KEY, "_day", CHUNK, BASE, "_is_src", "_next_chunk", "_halo_base")
 
 
+def _longer_than(rows: int, bars: DataFrame) -> DataFrame:
+    return bars.groupBy(SERIES_KEY).count().where(F.col("count") > rows).select(SERIES_KEY)
+
+
 def series_layout(bars: DataFrame, layout: Layout | None = None) -> DataFrame:
     """Adds ``_chunk``, ``_halo`` and ``_rn`` (position within the ticker).
 
+    Where a ticker is longer than a chunk, also ``_long`` (the row's ticker is)
+    and ``_opens`` (first own row after a chunk's halo).
+
     Rows of chunks after the first are preceded, within their chunk, by halo
     copies of the previous chunk's last rows.  ``bars`` must be unique on
     ``(ticker, date)``.  Runs one small job to find tickers longer than a chunk.
     """
     layout = layout or Layout()
-    counts = bars.groupBy(SERIES_KEY).agg(F.count(F.lit(1)).alias("_n"), F.to_date(F.min(SERIES_ORDER)).alias("_lo"), F.to_date(F.max(SERIES_ORDER)).alias("_hi"))
-    long_tickers = counts.where(F.col("_n") > layout.chunk_rows)
-    summary = long_tickers.agg(
-        F.count(F.lit(1)).alias("tickers"),
-        F.coalesce(F.sum(F.datediff("_hi", "_lo") + 1), F.lit(0)).alias("days"),
-    ).first()
-
-    if summary["tickers"] == 0:
+    long_tickers = _longer_than(layout.chunk_rows, bars if layout.counted is None else layout.counted)
+    any_long = not long_tickers.isEmpty()
+    if any_long and layout.counted is not None:
+        long_tickers = _longer_than(layout.chunk_rows, bars)
+        any_long = not long_tickers.isEmpty()
+
+    if not any_long:
         laid = bars.withColumns(
             {CHUNK: F.lit(0).cast(T.LongType()), BASE: F.lit(0).cast(T.LongType()), HALO: F.lit(False)}
         )
     else:
-        long_tickers = long_tickers.select(SERIES_KEY)
         plan = _chunk_plan(bars, layout, long_tickers)
-        # The plan has at most one row per calendar day of each long ticker,
-        # a bound known before it is built.
-        if summary["days"] <= BROADCAST_PLAN_ROWS:
-            plan = F.broadcast(plan)
         joined = bars.withColumn("_day", F.to_date(SERIES_ORDER)).join(plan, [SERIES_KEY, "_day"], "left")
         own = F.struct(
             F.coalesce(F.col(CHUNK), F.lit(0).cast(T.LongType())).alias(CHUNK),
@@ -144,14 +153,19 @@ def series_layout(bars: DataFrame, layout: Layout | None = None) -> DataFrame:
         )
         targets = F.filter(F.array(own, halo), lambda t: t.isNotNull())
         laid = joined.withColumn("_t", F.explode(targets)).select(
-            *bars.columns, F.col(f"_t.{CHUNK}").alias(CHUNK), F.col(f"_t.{BASE}").alias(BASE), F.col(f"_t.{HALO}").alias(HALO)
+            *bars.columns,
+            F.col(CHUNK).isNotNull().alias(LONG),
+            F.col(f"_t.{CHUNK}").alias(CHUNK),
+            F.col(f"_t.{BASE}").alias(BASE),
+            F.col(f"_t.{HALO}").alias(HALO),
         )
+        laid = laid.withColumn(OPENS, ~F.col(HALO) & F.lag(HALO, 1, False).over(series_window()))
     return laid.withColumn(RN, (F.col(BASE) + F.row_number().over(series_window())).cast(T.LongType())).drop(BASE)
 
 
 def drop_halo(df: DataFrame) -> DataFrame:
     """Removes halo rows and the layout columns."""
-    return df.where(~F.col(HALO)).drop(CHUNK, HALO)
+    return df.where(~F.col(HALO)).drop(CHUNK, HALO, LONG, OPENS)
 
 
 def lag(c: str | Column, n: int = 1) -> Column:

@@ -10,22 +10,34 @@ Two flavours are used: EMA with ``a = 2 / (span + 1)`` and Wilder smoothing
 The kernel runs in ``mapInArrow`` over partitions sorted by
 ``(ticker, _chunk, date)``: one Arrow batch at a time, state carried across
 batches and reset when the series changes, so memory stays at one batch.
-Within a batch the recurrence is linear, ``y = b * y + c`` per row, so it is
-evaluated as a prefix scan with numpy array operations, not a Python loop
-over rows.
+Every step is taken as written above, in row order.  Rearranged sums (a prefix
+scan, say) lose the ratio of two averages that both fade towards zero, as RSI
+and the directional indicators do while a price stands still.
+
+A long ticker comes in chunks.  ``chunk_seeds`` finds the state each chunk
+starts from, and the results equal those of one unbroken pass bit for bit.
 The kernel is shipped to workers by value (see ``barlab``).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlab.operators.series import LONG, OPENS
+from barlab.session import staged
+
+SEED = "_seed"
+# State of a smoother that has seen no value: no average, no gap to count.
+UNSEEN = (float("nan"), -1)
+
 
 def ema_alpha(span: float) -> float:
     """Smoothing factor of an EMA with the given span."""
@@ -52,7 +64,14 @@ class KernelSpec:
     ma: tuple[str, float, float] | None = None
     dmi: tuple[float, str, str, str] | None = None
     rsi: tuple[float, str, str] | None = None
-    outputs: tuple[str, ...] = field(default=())
+
+    def inputs(self) -> list[str]:
+        """The columns that the smoothers read."""
+        names = [source for _, source, _ in self.plain]
+        names += self.ma[:1] if self.ma else ()
+        names += self.dmi[1:] if self.dmi else ()
+        names += self.rsi[1:] if self.rsi else ()
+        return list(dict.fromkeys(names))
 
     def output_fields(self) -> list[T.StructField]:
         fields = [T.StructField(name, T.DoubleType()) for name, _, _ in self.plain]
@@ -66,242 +85,222 @@ class KernelSpec:
         return fields
 
 
-# Rows per scan block.  Large enough that numpy call overhead is small per
-# row, small enough that a held-back partial block costs little memory.
-BLOCK_ROWS = 16384
+def smooth(x: np.ndarray, a: float, starts: np.ndarray, state: tuple[float, int]) -> tuple[np.ndarray, tuple]:
+    """``E(x, a)`` over one batch and the state after it; NaN where there is no value yet.
 
+    ``starts`` flags rows that begin a new series; without one on the first
+    row, the batch continues from ``state``, the average and the number of
+    missing values since the last present one.
+    """
+    y, gap = state
+    values = x.tolist()
+    out = []
+    push = out.append
+    for lo, hi in pairwise([0, *(np.flatnonzero(starts[1:]) + 1).tolist(), len(values)]):
+        if starts[lo]:
+            y, gap = UNSEEN
+        holes = np.flatnonzero(np.isnan(x[lo:hi]))
+        # From the second value after the last missing one on, every step is the plain one.
+        plain = lo + (int(holes[-1]) + 2 if len(holes) else 1)
+        for v in values[lo : min(plain, hi)]:
+            if v != v:
+                if gap >= 0:
+                    gap += 1
+            elif gap == 0:
+                y += a * (v - y)
+            elif gap < 0:
+                y, gap = v, 0
+            else:
+                y += a / ((1.0 - a) ** (gap + 1) + a) * (v - y)
+                gap = 0
+            push(y)
+        out += [y := y + a * (v - y) for v in values[plain:hi]]
+    return np.array(out), (y, gap)
 
-def _new_series(batch: pa.RecordBatch) -> np.ndarray:
-    """True where a row starts a series other than the previous row's."""
-    n = batch.num_rows
-    starts = np.zeros(n, dtype=bool)
-    if n > 1:
-        t = batch.column("ticker")
-        c = batch.column("_chunk")
-        diff = pc.or_(
-            pc.not_equal(t.slice(1), t.slice(0, n - 1)), pc.not_equal(c.slice(1), c.slice(0, n - 1))
-        )
-        starts[1:] = diff.to_numpy(zero_copy_only=False)
-    return starts
 
+def _ratio100(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """``100 * (num / den)``; NaN where either is missing or ``den`` is 0."""
+    with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+        return np.where(den != 0, 100 * (num / den), np.nan)
 
-def _segment_starts(starts: np.ndarray) -> np.ndarray:
-    """For each row, the index of the first row of its series within the batch."""
-    idx = np.arange(len(starts))
-    return np.maximum.accumulate(np.where(starts, idx, 0))
 
+def _floats(batch: pa.RecordBatch, name: str) -> np.ndarray:
+    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
 
-def _linear_scan(b: np.ndarray, c: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix composition of ``y_i = b_i * y_(i-1) + c_i``.
 
-    Returns ``(B, C)`` with ``y_i = B_i * y_before + C_i``, in ``log2(n)``
-    vector passes (a Hillis-Steele scan).  Every ``b`` is in ``[0, 1]``, so
-    the products never overflow.
-    """
-    B = b.copy()
-    C = c.copy()
-    k = 1
-    n = len(b)
-    while k < n:
-        C[k:] = B[k:] * C[:-k] + C[k:]
-        B[k:] = B[k:] * B[:-k]
-        k <<= 1
-    return B, C
-
-
-def smooth(
-    x: np.ndarray, a: float, starts: np.ndarray, seg_start: np.ndarray, state: tuple
-) -> tuple[np.ndarray, np.ndarray, tuple]:
-    """``E(x, a)`` over one batch: returns ``(values, present, next_state)``.
-
-    ``starts`` flags rows that begin a new series; the batch's first series
-    continues from ``state = (y, gap)`` unless ``starts[0]``.  The second
-    result is False where the smoother has no value yet (its output is NULL).
-    With ``y = ref + z``, ``ref`` the series' seed, each row is a step
-    ``z = b * z + c``: a missing ``x`` repeats (``b = 1``), a series' first
-    present ``x`` seeds (``b = 0``), any other present ``x`` moves by its
-    weight ``w`` (``b = 1 - w, c = w * (x - ref)``).
-    """
-    n = len(x)
-    y0, g0 = state
-    idx = np.arange(n)
-    present = ~np.isnan(x)
-    cont = (not starts[0]) and y0 is not None
-    carried = (seg_start == 0) & cont
-    counted = np.cumsum(present)
-    before = np.where(seg_start > 0, counted[np.maximum(seg_start - 1, 0)], 0)
-    within = counted - before
-    seen = (within > 0) | carried
-    first = present & (within == 1) & ~carried
-    last_present = np.maximum.accumulate(np.where(present, idx, -1))
-    prev_present = np.concatenate(([-1], last_present[:-1]))
-    gap = np.where(prev_present >= seg_start, idx - prev_present - 1, np.where(carried, g0 + idx, 0))
-    w = np.where(gap > 0, a / ((1.0 - a) ** (gap + 1) + a), a)
-    # The scan runs on the deviation from the series' seed (or the carried
-    # value), so a constant stretch stays exactly constant and ties between
-    # smoothers stay exact, as in sequential evaluation.
-    last_first = np.maximum.accumulate(np.where(first, idx, -1))
-    ref = np.where(last_first >= 0, x[np.maximum(last_first, 0)], 0.0)
-    if cont:
-        ref = np.where(carried, y0, ref)
-    cut = first | (starts & ~present)
-    step = present & ~cut
-    b = np.where(step, 1.0 - w, np.where(cut, 0.0, 1.0))
-    c = np.where(step, w * np.where(step, x - ref, 0.0), 0.0)
-    _, z = _linear_scan(b, c)
-    y = np.where(seen, ref + z, np.nan)
-    if not seen[-1]:
-        nxt = (None, 0)
-    elif present[-1]:
-        nxt = (float(y[-1]), 0)
-    elif last_present[-1] >= seg_start[-1]:
-        nxt = (float(y[-1]), int(n - 1 - last_present[-1]))
-    else:
-        nxt = (float(y[-1]), int(g0 + n))
-    return y, seen, nxt
-
-
-def _ratio100(num: np.ndarray, num_ok: np.ndarray, den: np.ndarray, den_ok: np.ndarray):
-    """``100 * (num / den)`` and where it exists (both present, ``den != 0``)."""
-    ok = num_ok & den_ok & (den != 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        value = 100 * (num / den)
-    return np.where(ok, value, np.nan), ok
+def _nullable(values: np.ndarray) -> pa.Array:
+    return pa.array(values, type=pa.float64(), mask=np.isnan(values))
 
 
-def _floats(batch: pa.RecordBatch, name: str) -> np.ndarray:
-    return batch.column(name).to_numpy(zero_copy_only=False).astype(np.float64)
+def _outputs(spec: KernelSpec, batch: pa.RecordBatch, starts: np.ndarray, state: dict) -> dict[str, pa.Array]:
+    """The published columns for one batch; ``state`` moves to the batch's end."""
+
+    def run(name: str, x: np.ndarray, a: float) -> np.ndarray:
+        y, state[name] = smooth(x, a, starts, state.get(name, UNSEEN))
+        return y
+
+    out = {name: _nullable(run(name, _floats(batch, source), a)) for name, source, a in spec.plain}
+    if spec.ma:
+        source, fast, slow = spec.ma
+        x = _floats(batch, source)
+        cross = np.where(run("ma_fast", x, fast) > run("ma_slow", x, slow), 1, -1).astype(np.int32)
+        last, _ = state.get("ma_cross", (0, 0))
+        before = np.concatenate([[last], cross[:-1]]).astype(np.int32)
+        state["ma_cross"] = (int(cross[-1]), 0)
+        out["ma_cross"] = pa.array(cross)
+        out["prev_ma_cross"] = pa.array(before, mask=starts)
+    if spec.dmi:
+        a, *sources = spec.dmi
+        tr, plus, minus = (run(source, _floats(batch, source), a) for source in sources)
+        plus_di, minus_di = _ratio100(plus, tr), _ratio100(minus, tr)
+        dx = _ratio100(np.abs(plus_di - minus_di), plus_di + minus_di)
+        out["atr"] = pa.array(np.nan_to_num(tr, posinf=np.inf))
+        out["plus_di"], out["minus_di"], out["dx"] = _nullable(plus_di), _nullable(minus_di), _nullable(dx)
+        out["adx"] = pa.array(np.nan_to_num(run("adx", dx, a)))
+    if spec.rsi:
+        a, gain, loss = spec.rsi
+        g, l = run(gain, _floats(batch, gain), a), run(loss, _floats(batch, loss), a)
+        with np.errstate(divide="ignore", invalid="ignore", over="ignore"):
+            strength = 100 - 100 / (1 + g / l)
+        out["rsi"] = pa.array(np.where(l > 0, strength, np.where((l == 0) & (g > 0), 100.0, 0.0)))
+    return out
 
 
-def _nullable(values: np.ndarray, ok: np.ndarray, dtype: pa.DataType = pa.float64()) -> pa.Array:
-    return pa.array(values, type=dtype, mask=~ok)
+def _pack(state: dict) -> bytes:
+    """A state as bytes that are equal only if every average is, to the last bit."""
+    return np.array([v for name in sorted(state) for v in state[name]], dtype=np.float64).tobytes()
 
 
-def _key(batch: pa.RecordBatch, i: int) -> tuple:
-    return batch.column("ticker")[i].as_py(), batch.column("_chunk")[i].as_py()
+def _unpack(packed: bytes, state: dict) -> None:
+    """Sets ``state``, whose names are known from earlier rows, to a packed one."""
+    values = np.frombuffer(packed).tolist()
+    for i, name in enumerate(sorted(state)):
+        state[name] = (values[2 * i], int(values[2 * i + 1]))
 
 
-def _block(spec: KernelSpec, passthrough: list[str], batch: pa.RecordBatch, starts: np.ndarray, st: dict):
-    """Outputs for one block of rows; ``st`` carries state between blocks.
+def _pieces(batches, opens: bool):
+    """``(rows, starts)``: batches with a flag on each series' first row.
 
-    ``starts`` flags rows that begin a series; when the first row does not,
-    the block continues the series of the previous block.
+    With ``opens``, batches are also cut where a chunk's own rows begin.
     """
-    n = batch.num_rows
-    if starts[0]:
-        st.clear()
-    seg = _segment_starts(starts)
-    out = {}
-
-    def run_smooth(name, xs, a):
-        y, ok, st[name] = smooth(xs, a, starts, seg, st.get(name, (None, 0)))
-        return y, ok
-
-    for name, src, a in spec.plain:
-        y, ok = run_smooth(name, _floats(batch, src), a)
-        out[name] = _nullable(y, ok)
-    if spec.ma:
-        src, af, asl = spec.ma
-        xs = _floats(batch, src)
-        f, f_ok = run_smooth("_ma_fast", xs, af)
-        sl, sl_ok = run_smooth("_ma_slow", xs, asl)
-        cross = np.where(f_ok & sl_ok & (f > sl), 1, -1).astype(np.int32)
-        prev = np.empty(n, dtype=np.int32)
-        prev[1:] = cross[:-1]
-        last = st.get("_ma_last")
-        prev[0] = last if last is not None else 0
-        prev_ok = ~starts
-        prev_ok[0] = (not starts[0]) and last is not None
-        st["_ma_last"] = int(cross[-1])
-        out["ma_cross"] = pa.array(cross, type=pa.int32())
-        out["prev_ma_cross"] = _nullable(prev, prev_ok, pa.int32())
-    if spec.dmi:
-        a, c_tr, c_p, c_m = spec.dmi
-        tr, tr_ok = run_smooth("_tr", _floats(batch, c_tr), a)
-        p, p_ok = run_smooth("_plus", _floats(batch, c_p), a)
-        m, m_ok = run_smooth("_minus", _floats(batch, c_m), a)
-        pdi, pdi_ok = _ratio100(p, p_ok, tr, tr_ok)
-        mdi, mdi_ok = _ratio100(m, m_ok, tr, tr_ok)
-        both = pdi_ok & mdi_ok
-        dx, dx_ok = _ratio100(np.abs(pdi - mdi), both, pdi + mdi, both)
-        adx, adx_ok = run_smooth("_dx", np.where(dx_ok, dx, np.nan), a)
-        out["atr"] = pa.array(np.where(tr_ok, tr, 0.0), type=pa.float64())
-        out["plus_di"] = _nullable(pdi, pdi_ok)
-        out["minus_di"] = _nullable(mdi, mdi_ok)
-        out["dx"] = _nullable(dx, dx_ok)
-        out["adx"] = pa.array(np.where(adx_ok, adx, 0.0), type=pa.float64())
-    if spec.rsi:
-        a, c_g, c_l = spec.rsi
-        g, g_ok = run_smooth("_gain", _floats(batch, c_g), a)
-        lo, lo_ok = run_smooth("_loss", _floats(batch, c_l), a)
-        both = g_ok & lo_ok
-        with np.errstate(divide="ignore", invalid="ignore"):
-            r = 100 - (100 / (1 + g / lo))
-        out["rsi"] = pa.array(np.where(both & (lo > 0), r, np.where(both & (g > 0), 100.0, 0.0)), type=pa.float64())
-    arrays = [batch.column(c) for c in passthrough] + list(out.values())
-    return pa.RecordBatch.from_arrays(arrays, names=list(passthrough) + list(out.keys()))
-
-
-def make_kernel(spec: KernelSpec, passthrough: list[str], block_rows: int = BLOCK_ROWS):
+    last = None
+    for batch in batches:
+        n = batch.num_rows
+        if n == 0:
+            continue
+        ticker, chunk = batch.column("ticker"), batch.column("_chunk")
+        starts = np.ones(n, dtype=bool)
+        starts[0] = (ticker[0].as_py(), chunk[0].as_py()) != last
+        if n > 1:
+            other = pc.or_(pc.not_equal(ticker[1:], ticker[:-1]), pc.not_equal(chunk[1:], chunk[:-1]))
+            starts[1:] = other.to_numpy(zero_copy_only=False)
+        last = (ticker[n - 1].as_py(), chunk[n - 1].as_py())
+        cuts = np.flatnonzero(batch.column(OPENS).to_numpy(zero_copy_only=False)).tolist() if opens else []
+        for lo, hi in pairwise(sorted({0, *cuts, n})):
+            yield batch.slice(lo, hi - lo), starts[lo:hi]
+
+
+def make_kernel(spec: KernelSpec, passthrough: list[str], seeded: bool = False):
     """A ``mapInArrow`` function computing ``spec`` over sorted series.
 
-    Rows are computed in blocks of ``block_rows`` consecutive rows of a series
-    (a series' last block may be shorter) with whole-array numpy operations;
-    only the state at a block's end is carried to the next block.  Blocks are
-    fixed by each row's position in its series, not by the Arrow batches, so
-    results do not depend on how the input is batched: the rows of a block
-    that a batch cuts off wait for the next batch.
+    With ``seeded``, the first own row of a chunk carries the state to go on from.
     """
 
     def run(batches):
-        key = None
-        pos = 0
-        st: dict = {}
-        pending = None
-        for batch in _with_end(batches):
-            if batch is None:
-                if pending is None:
-                    return
-                buf = pending
-            elif batch.num_rows == 0:
-                continue
-            elif pending is None:
-                buf = batch
-            else:
-                buf = pa.Table.from_batches([pending, batch]).combine_chunks().to_batches()[0]
-            n = buf.num_rows
-            starts = _new_series(buf)
-            starts[0] = _key(buf, 0) != key
-            seg = _segment_starts(starts)
-            carried = (seg == 0) & (not starts[0])
-            position = np.arange(n) - seg + np.where(carried, pos, 0)
-            edges = np.flatnonzero(starts | (position % block_rows == 0)).tolist()
-            cut = n if batch is None else edges[-1]
-            bounds = [e for e in edges if e < cut] + [cut]
-            for lo, hi in zip(bounds, bounds[1:]):
-                yield _block(spec, passthrough, buf.slice(lo, hi - lo), starts[lo:hi].copy(), st)
-            if cut > 0:
-                key = _key(buf, cut - 1)
-            if cut < n:
-                pos = int(position[cut])
-                pending = buf.slice(cut)
-            else:
-                pending = None
+        state: dict = {}
+        for rows, starts in _pieces(batches, seeded):
+            if seeded and rows.column(OPENS)[0].as_py():
+                _unpack(rows.column(SEED)[0].as_py(), state)
+            out = _outputs(spec, rows, starts, state)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(c) for c in passthrough] + list(out.values()), names=[*passthrough, *out]
+            )
+
+    return run
+
+
+EDGE_FIELDS = "ticker string, _chunk long, _start binary, _end binary"
+
+
+def make_edges(spec: KernelSpec):
+    """A ``mapInArrow`` function giving each chunk's state before and after its own rows.
+
+    A chunk starts from its ``_seed``, or where that is NULL from what its
+    halo rows lead to; a ticker's first chunk has no start.
+    """
+
+    def run(batches):
+        state: dict = {}
+        edge = None
+        for rows, starts in _pieces(batches, True):
+            cuts = [0, *(np.flatnonzero(starts[1:]) + 1).tolist(), rows.num_rows]
+            for lo, hi in pairwise(cuts):
+                part = rows.slice(lo, hi - lo)
+                if starts[lo]:
+                    if edge:
+                        yield _edge_row(edge)
+                    edge = {"ticker": part.column("ticker")[0].as_py(), "_chunk": part.column("_chunk")[0].as_py()}
+                if part.column(OPENS)[0].as_py():
+                    seed = part.column(SEED)[0].as_py()
+                    if seed is not None:
+                        _unpack(seed, state)
+                    edge["_start"] = _pack(state)
+                _outputs(spec, part, starts[lo:hi], state)
+                edge["_end"] = _pack(state)
+        if edge:
+            yield _edge_row(edge)
 
     return run
 
 
-def _with_end(batches):
-    """The batches, then ``None`` to mark the end of the input."""
-    yield from batches
-    yield None
+def _edge_row(edge: dict) -> pa.RecordBatch:
+    types = {"ticker": pa.string(), "_chunk": pa.int64(), "_start": pa.binary(), "_end": pa.binary()}
+    return pa.RecordBatch.from_arrays([pa.array([edge.get(c)], t) for c, t in types.items()], names=list(types))
+
+
+def _with_seeds(rows: DataFrame, seeds: DataFrame, how: str) -> DataFrame:
+    """Rows with their chunk's seed on the first own row and NULL elsewhere."""
+    joined = rows.join(seeds, ["ticker", "_chunk"], how)
+    return joined.withColumn(SEED, F.when(F.col(OPENS), F.col(SEED)))
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.sortWithinPartitions("ticker", "_chunk", "date")
+
+
+def chunk_seeds(rows: DataFrame, spec: KernelSpec) -> DataFrame:
+    """The exact state before each later chunk of a long ticker: ``ticker, _chunk, _seed``.
+
+    All chunks run at once, each from the state that its halo rows lead to.
+    While prices move, that is the true state to the last bit, because a
+    smoother forgets where it began.  Where it is not (a price standing still
+    across the cut), the chunk runs again from its predecessor's end, until
+    every chunk starts where the one before it ended.
+    """
+    rows = rows.select("ticker", "_chunk", "date", OPENS, *spec.inputs())
+    unseeded = _in_order(rows.withColumn(SEED, F.lit(None).cast("binary")))
+    edges = staged(unseeded.mapInArrow(make_edges(spec), EDGE_FIELDS), "chunk-edges")
+    before = F.lag("_end").over(Window.partitionBy("ticker").orderBy("_chunk"))
+    while True:
+        chained = edges.withColumn(SEED, before).where(F.col(SEED).isNotNull())
+        wrong = chained.where(F.col(SEED) != F.col("_start")).select("ticker", "_chunk", SEED)
+        if wrong.isEmpty():
+            return chained.select("ticker", "_chunk", SEED)
+        again = _in_order(_with_seeds(rows, wrong, "inner")).mapInArrow(make_edges(spec), EDGE_FIELDS)
+        edges = staged(edges.join(wrong, ["ticker", "_chunk"], "left_anti").unionByName(again), "chunk-edges")
 
 
 def apply_kernel(df: DataFrame, spec: KernelSpec, passthrough: list[str]) -> DataFrame:
-    """Runs the kernel over ``df``, which must be sorted by series within partitions.
+    """``passthrough`` columns and the kernel's outputs for every row of ``df``.
 
-    ``df`` must carry ``ticker`` and ``_chunk``; ``passthrough`` columns are
-    returned unchanged alongside the kernel's outputs.
+    ``df`` must be partitioned by ``(ticker, _chunk)``.  Where it has a column
+    ``_opens`` (true on the first own row of a chunk after a ticker's first),
+    those chunks go on from where the one before ended.
     """
+    seeded = OPENS in df.columns
+    rows = df.select(*dict.fromkeys(["ticker", "_chunk", "date", *([OPENS] if seeded else []), *passthrough, *spec.inputs()]))
+    if seeded:
+        long_rows = df.where(LONG)
+        rows = _with_seeds(rows, chunk_seeds(long_rows, spec), "left")
     fields = [df.schema[c] for c in passthrough] + spec.output_fields()
-    return df.mapInArrow(make_kernel(spec, passthrough), T.StructType(fields))
+    return _in_order(rows).mapInArrow(make_kernel(spec, passthrough, seeded), T.StructType(fields))

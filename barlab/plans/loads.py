@@ -25,7 +25,7 @@ from barlab.operators.cleaning import clean_bars, clean_snapshot, clean_text_bar
 from barlab.plans.features import all_features
 from barlab.plans.reports import stage_metrics
 from barlab.schema import BAR_COLUMNS
-from barlab.session import run_folder
+from barlab.session import staged
 from barlab.sources.price_table import LoadRejected, PriceTable
 from barlab.sources.snapshot import snapshot_to_long
 
@@ -35,14 +35,6 @@ def second_clean(features: DataFrame) -> DataFrame:
     return features.na.drop("any")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written once to a new folder under the checkpoint folder, read back."""
-    spark = df.sparkSession
-    folder = run_folder(spark, purpose)
-    df.write.parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def load_features(features: DataFrame, table: PriceTable) -> DataFrame:
     """Second clean, then insert the rows whose key is not stored; returns them."""
     return table.insert_if_absent(second_clean(features)).appended

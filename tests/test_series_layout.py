@@ -63,6 +63,27 @@ def test_chunked_features_equal_unchunked(long_bars):
         assert (merged[name].fillna(-9) == merged[f"{name}_w"].fillna(-9)).all(), name
 
 
+@pytest.mark.parametrize("halo_rows", [30, 900])
+def test_chunks_cut_inside_a_flat_run_change_nothing(spark, halo_rows):
+    """A ticker suspended for longer than several chunks, then traded again."""
+    rng = np.random.default_rng(3)
+    close = 100 * np.exp(np.cumsum(rng.normal(0, 0.01, 9000)))
+    close[2500:7000] = close[2499]
+    spread = np.where((np.arange(9000) >= 2500) & (np.arange(9000) < 7000), 0.0, 0.5)
+    t0 = dt.datetime(2014, 1, 1)
+    bars = spark.createDataFrame(
+        [
+            ("HALTED", t0 + dt.timedelta(hours=i), c, c + s, c - s, c, 100.0)
+            for i, (c, s) in enumerate(zip(close.tolist(), spread.tolist()))
+        ],
+        BAR_SCHEMA,
+    )
+    whole = all_features(bars).toPandas()
+    chunked = all_features(bars, layout=Layout(chunk_rows=1000, halo_rows=halo_rows)).toPandas()
+    assert_same_rows(chunked.drop(columns="daily_vwap"), whole.drop(columns="daily_vwap"), rel=0.0, keys=["ticker", "date"])
+    assert_same_rows(chunked, whole, rel=1e-12, keys=["ticker", "date"])
+
+
 def test_results_do_not_depend_on_arrow_batch_size(spark, sf001):
     expected = jobs.all_features(spark, sf001).toPandas()
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "97")

@@ -1,4 +1,4 @@
-"""The vectorized smoothing kernel against a plain row-by-row evaluation.
+"""The smoothing kernel against a plain row-by-row evaluation.
 
 Series are made up for the test: random walks with missing values, series
 that start missing, are all missing, are one row long or stay flat, cut into
@@ -129,15 +129,12 @@ def batched(rows, rng, pieces):
     return [table.slice(a, b - a).to_batches()[0] for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
-def run_kernel(batches, block_rows=16384):
-    return pa.Table.from_batches(list(make_kernel(SPEC, PASS, block_rows)(iter(batches))))
+def run_kernel(batches):
+    return pa.Table.from_batches(list(make_kernel(SPEC, PASS)(iter(batches))))
 
 
-@pytest.mark.parametrize("block_rows", [16384, 7])
-@pytest.mark.parametrize("seed", range(6))
-def test_kernel_equals_row_by_row(seed, block_rows):
-    rows, rng = made_up_rows(seed)
-    got = run_kernel(batched(rows, rng, 12), block_rows).to_pylist()
+def assert_equals_row_by_row(rows, rng, pieces):
+    got = run_kernel(batched(rows, rng, pieces)).to_pylist()
     expected = sequential(rows)
     assert len(got) == len(expected)
     for g, e in zip(got, expected):
@@ -148,9 +145,34 @@ def test_kernel_equals_row_by_row(seed, block_rows):
                 assert close(g[name], value), (g, e, name)
 
 
+@pytest.mark.parametrize("pieces", [12, 400])
+@pytest.mark.parametrize("seed", range(6))
+def test_kernel_equals_row_by_row(seed, pieces):
+    assert_equals_row_by_row(*made_up_rows(seed), pieces)
+
+
+@pytest.mark.parametrize("moving", [300, 16_500])
+def test_averages_keep_their_ratio_while_a_price_stands_still(moving):
+    """After the last move RSI and the directional indicators stay where they were."""
+    rng = np.random.default_rng(moving)
+    x = np.concatenate([100 + np.cumsum(rng.normal(0, 1, moving)), np.zeros(5000)])
+    x[moving:] = x[moving - 1]
+    d = np.diff(x, prepend=x[0])
+    up, down = np.maximum(d, 0.0).tolist(), np.maximum(-d, 0.0).tolist()
+    rows = [
+        {"ticker": "T", "_chunk": 0, "i": i, "x": float(v), "tr": abs(float(m)), "pdm": u, "mdm": w, "gain": u, "loss": w}
+        for i, (v, m, u, w) in enumerate(zip(x, d, up, down))
+    ]
+    assert_equals_row_by_row(rows, rng, 9)
+    last = run_kernel(batched(rows, rng, 9)).to_pylist()
+    for name in ("rsi", "plus_di", "minus_di"):
+        assert last[-1][name] == pytest.approx(last[moving][name], rel=1e-9)
+        assert 0 < last[-1][name] < 100
+
+
 @pytest.mark.parametrize("seed", range(3))
 def test_batching_does_not_change_a_bit(seed):
     rows, rng = made_up_rows(seed)
-    few = run_kernel(batched(rows, rng, 3), 64)
-    many = run_kernel(batched(rows, rng, 40), 64)
+    few = run_kernel(batched(rows, rng, 3))
+    many = run_kernel(batched(rows, rng, 40))
     assert few.equals(many)
