@@ -110,10 +110,10 @@ def test_vwap_undefined_on_zero_volume(spark):
 def test_smoother_weights_after_missing_values(spark):
     df = spark.createDataFrame(
         [("AAA", 0, i, x) for i, x in enumerate([None, 10.0, None, 20.0, 20.0])],
-        "ticker string, _chunk long, i int, x double",
-    ).coalesce(1).sortWithinPartitions("ticker", "_chunk", "i")
-    out = apply_kernel(df, KernelSpec(plain=(("y", "x", wilder_alpha(4)),)), ["ticker", "_chunk", "i"])
-    approx([r["y"] for r in out.orderBy("i").collect()], [None, 10, 10, 13.0769, 14.8077])
+        "ticker string, _chunk long, date int, x double",
+    ).coalesce(1)
+    out = apply_kernel(df, KernelSpec(plain=(("y", "x", wilder_alpha(4)),)), ["ticker", "_chunk", "date"])
+    approx([r["y"] for r in out.orderBy("date").collect()], [None, 10, 10, 13.0769, 14.8077])
 
 
 def test_state_resets_between_tickers(spark):
