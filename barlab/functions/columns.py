@@ -127,7 +127,7 @@ def utc_calendar_date(ts: str | Column) -> Column:
 
 _FIXED_WIDTH = (
     T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
-    T.DateType, T.TimestampType, T.TimestampNTZType,
+    T.DateType, T.TimestampType, T.TimestampNTZType, T.DecimalType,
 )
 
 

@@ -9,22 +9,33 @@ collected.  Jobs that write to the stored price table live in
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import cleaning
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
 from barlab.operators.series import Layout
+from barlab.plans import analysis, loads, reports
 from barlab.plans import features as feat
-from barlab.plans import reports
 from barlab.schema import BAR_COLUMNS, KEY
-from barlab.sources import price_table, readers, snapshot
+from barlab.session import run_folder, staged
+from barlab.sources import price_table, raw_snapshot, readers, snapshot
 
 # Fixed parameters of the point-in-time, refresh and range jobs.
 FEATURES_AS_OF = "2024-06-30 00:00:00"
 HORIZON_AS_OF = "2025-12-31"
 SCAN_START = "2024-01-01 00:00:00"
 SCAN_END = "2025-01-01 00:00:00"
+# As-of time and months of the loads whose ranges are listed: month ends, a leap day, midnight.
+LOOKBACK_LOADS = [
+    (dt.datetime(2024, 3, 31, 18), 1),
+    (dt.datetime(2024, 2, 29, 23, 30), 12),
+    (dt.datetime(2023, 5, 31), 3),
+    (dt.datetime(2025, 12, 31, 18), 12),
+]
 
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,6 +58,12 @@ def symbols(spark: SparkSession, folder: str) -> DataFrame:
     return readers.read_symbols(spark, readers.table_path(folder, "symbols"))
 
 
+def halted(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned bars of a snapshot in long form whose instruments may be halted."""
+    long_bars = spark.read.parquet(readers.table_path(folder, "halted_snapshot"))
+    return cleaning.clean_snapshot(long_bars).select(*BAR_COLUMNS)
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_bars(landed(spark, folder))
 
@@ -92,7 +109,8 @@ def sort_chronological(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.quarantine_bad_bars(landed(spark, folder))
+    _, quarantine = loads.land_feed(landed(spark, folder), run_folder(spark, "landed-feed"))
+    return quarantine
 
 
 def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +173,22 @@ def backfill_horizon(spark: SparkSession, folder: str) -> DataFrame:
     return reports.backfill_horizon(symbols(spark, folder), stored(spark, folder), HORIZON_AS_OF)
 
 
+def lookback_range(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.lookback_ranges(symbols(spark, folder), LOOKBACK_LOADS)
+
+
+def snapshot_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Fetches each tracked ticker's bars over its look-back range into a stored snapshot."""
+    fetched = reports.bars_to_fetch(landed(spark, folder), backfill_horizon(spark, folder))
+    return raw_snapshot.replace_snapshot(
+        fetched, f"raw_snapshot_{uuid.uuid4().hex[:12]}", run_folder(spark, "raw-snapshot")
+    )
+
+
+def missing_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.missing_trading_days(staged(cleaned(spark, folder).select(*KEY), "bar-days"))
+
+
 def scan_bars_range(spark: SparkSession, folder: str) -> DataFrame:
     return readers.scan_bars_range(
         landed(spark, folder), readers.tracked_tickers(symbols(spark, folder)), SCAN_START, SCAN_END
@@ -173,7 +207,10 @@ def clean_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def long_to_wide_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    return snapshot.long_to_wide(snapshot.snapshot_to_long(wide(spark, folder)))
+    source = wide(spark, folder)
+    return snapshot.write_snapshot(
+        snapshot.snapshot_to_long(source), run_folder(spark, "wide-snapshot"), list(snapshot.snapshot_columns(source))
+    )
 
 
 # Features and screens.
@@ -211,6 +248,22 @@ def volume_spike_screen(spark: SparkSession, folder: str) -> DataFrame:
     return feat.volume_spike_screen(cleaned(spark, folder), layout=feed_layout(spark, folder))
 
 
+def weekly_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.all_features(analysis.weekly_bars(cleaned(spark, folder)), layout=feed_layout(spark, folder))
+
+
+def signal_performance(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.signal_performance(features(spark, folder), layout=feed_layout(spark, folder))
+
+
+def full_pipeline_second_clean(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.rows_without_vwap(feat.all_features(halted(spark, folder)))
+
+
+def trading_halts(spark: SparkSession, folder: str) -> DataFrame:
+    return analysis.trading_halts(halted(spark, folder))
+
+
 def conform_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return price_table.conform_to_table(features(spark, folder))
 

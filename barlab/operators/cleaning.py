@@ -123,42 +123,32 @@ def classify_landed(landed: DataFrame) -> DataFrame:
     """
     cols = ["seq", "batch_id", *BAR_COLUMNS]
     missing = any_missing(landed.schema)
-    incomplete = (
-        landed.where(missing)
-        .groupBy(*cols)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .select(*cols, F.lit(INCOMPLETE).alias("reason"), "copies")
-    )
-    per_seq = (
-        landed.where(~missing)
-        .groupBy("ticker", "date", "seq")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            *[F.first(c).alias(c) for c in ["batch_id", *VALUE_FIELDS]],
-        )
+    by_seq = ["ticker", "date", "seq"]
+    rows = landed.groupBy(*by_seq).agg(
+        F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in landed.columns if c not in by_seq]
     )
-    # Derived from per_seq, so the plan shuffles the landed rows only once.
-    firsts = per_seq.groupBy("ticker", "date").agg(F.min("seq").alias("_first_seq"))
-    joined = per_seq.join(firsts, ["ticker", "date"])
+    firsts = landed.where(~missing).groupBy(*KEY).agg(F.min("seq").alias("_first_seq"))
     is_first = F.col("seq") == F.col("_first_seq")
     no_reason = F.lit(None).cast(T.StringType())
-    one = F.lit(1).cast(T.LongType())
 
     def outcome(reason: Column, copies: Column) -> Column:
-        return F.struct(reason.alias("reason"), copies.alias("copies"))
-
-    # Each collapsed row yields up to two outcomes: the deciding copy of a
-    # key's first row (kept or invalid), and its further copies or later rows.
-    outcomes = F.array(
-        F.when(is_first, outcome(F.when(valid_bar(), no_reason).otherwise(F.lit(INVALID)), one)),
-        F.when(~is_first, outcome(F.lit(REPEATED_KEY), F.col("copies"))).when(
-            F.col("copies") > 1, outcome(F.lit(REPEATED_KEY), F.col("copies") - 1)
-        ),
+        return F.struct(reason.alias("reason"), copies.cast(T.LongType()).alias("copies"))
+
+    # The deciding copy of a key's first row is kept or invalid; its further copies
+    # and all later rows repeat the key.
+    deciding = outcome(F.when(~valid_bar(), F.lit(INVALID)).otherwise(no_reason), F.lit(1))
+    copies = F.col("copies")
+    outcomes = (
+        F.when(missing, F.array(outcome(F.lit(INCOMPLETE), copies)))
+        .when(is_first & (copies > 1), F.array(deciding, outcome(F.lit(REPEATED_KEY), copies - 1)))
+        .when(is_first, F.array(deciding))
+        .otherwise(F.array(outcome(F.lit(REPEATED_KEY), copies)))
     )
-    decided = joined.select(*cols, F.explode(F.filter(outcomes, lambda o: o.isNotNull())).alias("_o")).select(
-        *cols, "_o.reason", "_o.copies"
+    return (
+        rows.join(firsts, KEY, "left")
+        .select(*cols, F.explode(outcomes).alias("_o"))
+        .select(*cols, "_o.reason", "_o.copies")
     )
-    return incomplete.unionByName(decided)
 
 
 def expand_copies(df: DataFrame, count_col: str = "copies") -> DataFrame:

@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlab.functions.columns import to_stored_decimal, to_stored_volume, utc_calendar_date
-from barlab.functions.dates import FIRST_LOAD_MONTHS, REPEAT_LOAD_MONTHS, date_literal, months_before
+from barlab.functions.dates import (
+    FIRST_LOAD_MONTHS,
+    REPEAT_LOAD_MONTHS,
+    date_literal,
+    lookback_range,
+    months_before,
+)
 from barlab.schema import FEATURE_COLUMNS, KEY, PRICE_FIELDS, VALUE_FIELDS
 
 # A bar is late when it lands more than this many calendar days after its date.
@@ -179,3 +185,34 @@ def backfill_horizon(symbols: DataFrame, stored: DataFrame, as_of: str | dt.date
             end.alias("end_date"),
         )
     )
+
+
+def lookback_ranges(symbols: DataFrame, loads: list[tuple[dt.datetime, int]]) -> DataFrame:
+    """Per tracked symbol and load (an as-of time and a number of months), the days it fetches.
+
+    ``start_date`` is included, ``end_date``, the calendar day of the as-of time, is not.
+    """
+    ranges = []
+    for as_of, months in loads:
+        start, end = lookback_range(as_of.date(), months)
+        ranges.append(
+            F.struct(
+                F.lit(as_of.isoformat(" ")).cast(T.TimestampNTZType()).alias("as_of"),
+                F.lit(months).alias("months"),
+                start.alias("start_date"),
+                end.alias("end_date"),
+            )
+        )
+    return symbols.where(F.col("tracked")).select("symbol_id", "ticker", F.inline(F.array(*ranges)))
+
+
+def bars_to_fetch(landed: DataFrame, horizon: DataFrame) -> DataFrame:
+    """Landed rows, unchanged, whose ticker and date lie in a range of ``backfill_horizon``."""
+    ranges = horizon.select("ticker", "start_date", "end_date").distinct()
+    earliest = ranges.agg(F.min("start_date").alias("start"), F.max("end_date").alias("end")).first()
+    near = landed.where((F.col("date") >= F.lit(earliest["start"])) & (F.col("date") < F.lit(earliest["end"])))
+    return (
+        near.join(ranges, "ticker")
+        .where((F.col("date") >= F.col("start_date")) & (F.col("date") < F.col("end_date")))
+        .select(*landed.columns)
+    )

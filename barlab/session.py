@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,6 +56,17 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/barlab/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def work_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder for tables that only the enclosed steps read; removed after them."""
+    folder = run_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once to a new folder under the checkpoint folder, read back."""
     folder = run_folder(df.sparkSession, purpose)

@@ -17,8 +17,17 @@ from barlab.functions.columns import nan_to_null
 from barlab.schema import VALUE_FIELDS
 
 SNAPSHOT_FIELDS = VALUE_FIELDS + ["dividends"]
-# Widest snapshot written back: fields times tickers must stay a sane column count.
-MAX_WIDE_TICKERS = 1000
+# Column headings of a reshaped download and the names used here.
+STANDARD_NAMES = {
+    "Date": "date",
+    "Open": "open",
+    "High": "high",
+    "Low": "low",
+    "Close": "close",
+    "Volume": "volume",
+    "Ticker": "ticker",
+    "level_1": "ticker",
+}
 
 
 def ticker_from_code(code: str) -> str:
@@ -65,20 +74,34 @@ def snapshot_to_long(wide: DataFrame) -> DataFrame:
     return long.select("ticker", "date", *SNAPSHOT_FIELDS)
 
 
-def long_to_wide(long: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def normalize_columns(bars: DataFrame) -> DataFrame:
+    """Download headings become standard names; other columns keep theirs.
+
+    Headings are matched with their case, and those that are absent are ignored.
+    """
+    return bars.toDF(*[STANDARD_NAMES.get(c, c) for c in bars.columns])
+
+
+def long_to_wide(
+    long: DataFrame, fields: list[str] | None = None, tickers: list[str] | None = None
+) -> DataFrame:
     """Back to one row per date with ``field_code`` columns per ticker.
 
-    Missing bars are NULL.  Fails for more than ``MAX_WIDE_TICKERS`` tickers.
+    Missing bars are NULL.  The tickers become columns, so their names are needed
+    before the plan is made; without ``tickers``, a job over ``long`` lists them.
     """
     fields = [f for f in (fields or SNAPSHOT_FIELDS) if f in long.columns]
-    found = [r["ticker"] for r in long.select("ticker").distinct().limit(MAX_WIDE_TICKERS + 1).collect()]
-    if len(found) > MAX_WIDE_TICKERS:
-        raise ValueError(f"more than {MAX_WIDE_TICKERS} tickers do not fit a wide snapshot")
-    tickers = sorted(found)
+    if tickers is None:
+        tickers = [r["ticker"] for r in long.select("ticker").distinct().collect()]
+    tickers = sorted(tickers)
     pivoted = long.groupBy("date").pivot("ticker", tickers).agg(*[F.first(f).alias(f) for f in fields])
-    renamed = []
-    for t in tickers:
-        for f in fields:
-            source = f"{t}_{f}" if len(fields) > 1 else t
-            renamed.append(F.col(f"`{source}`").alias(f"{f}_{code_from_ticker(t)}"))
-    return pivoted.select(*renamed, "date")
+    # By position: tickers may hold dots, which a name would have to quote.
+    names = [f"{f}_{code_from_ticker(t)}" for t in tickers for f in fields]
+    return pivoted.toDF("date", *names).select(*[f"`{n}`" for n in names], "date")
+
+
+def write_snapshot(long: DataFrame, path: str, tickers: list[str] | None = None) -> DataFrame:
+    """Writes long bars as a wide snapshot to the new folder ``path``; gives it as read back."""
+    wide = long_to_wide(long, tickers=tickers)
+    wide.write.parquet(path)
+    return long.sparkSession.read.schema(wide.schema).parquet(path)

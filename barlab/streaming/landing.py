@@ -4,95 +4,31 @@ The landed feed arrives in ``seq`` order.  A key ``(ticker, date)`` is
 decided by its first complete row: kept if it is a valid bar, quarantined as
 ``invalid`` otherwise; every later row of a decided key is a
 ``repeated_key``, even if the deciding row came in an earlier micro-batch.
-Decided keys are Structured Streaming state (``applyInPandasWithState``),
-checkpointed with the query, so a restart resumes from the last committed
-micro-batch without loss or duplicates.
 
-Each micro-batch is written by ``foreachBatch`` into a folder named after its
-batch id (overwritten on replay), so replays are idempotent.
+Each micro-batch is classified by the same aggregation as a whole feed and then
+joined with the keys that earlier batches decided.  Those are in the two output
+tables, so the stream keeps no other state, and only the files that overlap the
+batch's dates are read.  ``foreachBatch`` writes into a folder named after the
+batch id (overwritten on replay), so a restart resumes from the last committed
+batch without loss or duplicates.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from barlab.functions.columns import any_missing, valid_bar
-from barlab.operators.cleaning import INCOMPLETE, INVALID, REPEATED_KEY
+from barlab.operators.cleaning import INVALID, REPEATED_KEY, classify_landed
 from barlab.plans.features import all_features
-from barlab.plans.loads import load_features
-from barlab.schema import BAR_COLUMNS, LANDED_COLUMNS, LANDED_SCHEMA, VALUE_FIELDS
+from barlab.plans.loads import QUARANTINE_COLUMNS, load_features, write_outcomes
+from barlab.schema import BAR_COLUMNS, BAR_SCHEMA, KEY, LANDED_SCHEMA
 from barlab.sources.price_table import PriceTable
 
-DECIDED_SCHEMA = T.StructType(
-    [
-        T.StructField("seq", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("ticker", T.StringType()),
-        T.StructField("date", T.TimestampNTZType()),
-    ]
-    + [T.StructField(c, T.DoubleType()) for c in VALUE_FIELDS]
-    + [T.StructField("reason", T.StringType())]
-)
-STATE_SCHEMA = "first_seq LONG"
-
-
-def _with_reason(rows: pd.DataFrame, reason: str | None) -> pd.DataFrame:
-    return rows.drop(columns=["_valid"]).assign(reason=reason)[DECIDED_SCHEMA.fieldNames()]
-
-
-def _decide(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Rows of one key within one micro-batch, with the reason each is rejected.
-
-    The key's rows arrive in Arrow-sized chunks and are streamed through:
-    only the earliest row seen so far is held back, every other row is
-    emitted at once, so memory stays at one chunk however many rows the key
-    has.  Rows tied on ``seq`` are copies; one of them decides the key.
-    """
-    decided = state.exists
-    candidate = None
-    for chunk in batches:
-        if chunk.empty:
-            continue
-        if decided:
-            yield _with_reason(chunk, REPEATED_KEY)
-            continue
-        i = int(chunk["seq"].to_numpy().argmin())
-        rest = np.ones(len(chunk), dtype=bool)
-        rest[i] = False
-        best = chunk.iloc[[i]]
-        later = [chunk[rest]]
-        if candidate is None or best["seq"].iloc[0] < candidate["seq"].iloc[0]:
-            if candidate is not None:
-                later.append(candidate)
-            candidate = best
-        else:
-            later.append(best)
-        later = pd.concat(later, ignore_index=True)
-        if len(later):
-            yield _with_reason(later, REPEATED_KEY)
-    if candidate is not None:
-        state.update((int(candidate["seq"].iloc[0]),))
-        yield _with_reason(candidate, None if bool(candidate["_valid"].iloc[0]) else INVALID)
-
-
-def decide_landed(stream: DataFrame) -> DataFrame:
-    """Every landed row with its cleaning outcome (``reason`` NULL when kept)."""
-    missing = any_missing(stream.schema, LANDED_COLUMNS)
-    incomplete = stream.where(missing).select(
-        "seq", "batch_id", *BAR_COLUMNS, F.lit(INCOMPLETE).alias("reason")
-    )
-    complete = stream.where(~missing).select("seq", "batch_id", *BAR_COLUMNS, valid_bar().alias("_valid"))
-    decided = complete.groupBy("ticker", "date").applyInPandasWithState(
-        _decide, DECIDED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    return decided.unionByName(incomplete)
+QUARANTINE_SCHEMA = "seq LONG, batch_id LONG, ticker STRING, date TIMESTAMP_NTZ, reason STRING"
+# The folder of each micro-batch within a table; the number is a partition column.
+BATCH = "batch"
 
 
 def read_landed_stream(
@@ -108,18 +44,47 @@ def read_landed_stream(
     return reader.parquet(folder)
 
 
-def _write_batch(folder: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        batch.where(F.col("reason").isNull()).select(*BAR_COLUMNS).write.mode("overwrite").parquet(
-            f"{folder}/cleaned/batch={batch_id}"
+def _output(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    schema = BAR_SCHEMA if table == "cleaned" else QUARANTINE_SCHEMA
+    return spark.read.schema(schema).parquet(f"{folder}/{table}")
+
+
+def _create_outputs(spark: SparkSession, folder: str) -> None:
+    """Empty tables, so that both can be read before any bar has landed."""
+    for table, schema in (("cleaned", BAR_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+        spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/{table}/{BATCH}=-1")
+
+
+def decided_keys(spark: SparkSession, folder: str, before_batch: int) -> DataFrame:
+    """Keys decided by earlier batches, each once: kept ones and those with an invalid first row."""
+    earlier = F.col(BATCH) < before_batch
+    kept = _output(spark, folder, "cleaned").where(earlier)
+    invalid = _output(spark, folder, "quarantine").where(earlier & (F.col("reason") == INVALID))
+    return kept.select(*KEY).unionByName(invalid.select(*KEY))
+
+
+def land_batch(batch: DataFrame, batch_id: int, folder: str) -> None:
+    """Writes one micro-batch's kept bars and rejected rows into their tables."""
+    spark = batch.sparkSession
+    classified = classify_landed(batch)
+    if batch_id > 0:
+        span = batch.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+        decided = decided_keys(spark, folder, batch_id).where(F.col("date").between(span["first"], span["last"]))
+        decides = F.col("reason").isNull() | (F.col("reason") == INVALID)
+        classified = classified.join(decided.withColumn("_decided", F.lit(True)), KEY, "left").withColumn(
+            "reason", F.when(F.col("_decided") & decides, REPEATED_KEY).otherwise(F.col("reason"))
         )
-        batch.where(F.col("reason").isNotNull()).select("seq", "batch_id", "ticker", "date", "reason").write.mode(
-            "overwrite"
-        ).parquet(f"{folder}/quarantine/batch={batch_id}")
-        batch.unpersist()
+    write_outcomes(classified, f"{folder}/cleaned/{BATCH}={batch_id}", f"{folder}/quarantine/{BATCH}={batch_id}")
 
-    return write
+
+def _run(stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
 
 
 def streamed_bar_landing(
@@ -129,47 +94,25 @@ def streamed_bar_landing(
     *,
     pattern: str | None = None,
     files_per_batch: int | None = None,
-    checkpoint: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Runs the landing stream over everything available in the ``source`` folder.
+    """Runs the landing stream over everything new in the ``source`` folder.
 
     Kept bars go to ``folder/cleaned`` and rejected rows, with reasons, to
-    ``folder/quarantine``.  Returns both tables as read back.
+    ``folder/quarantine``.  Returns both tables as read back.  Run it again when
+    more files have landed; it goes on where it ended.
     """
-    stream = decide_landed(read_landed_stream(spark, source, pattern, files_per_batch))
-    query = (
-        stream.writeStream.foreachBatch(_write_batch(folder))
-        .option("checkpointLocation", checkpoint or f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
+    _create_outputs(spark, folder)
+    _run(
+        read_landed_stream(spark, source, pattern, files_per_batch),
+        lambda batch, batch_id: land_batch(batch, batch_id, folder),
+        f"{folder}/_checkpoint",
     )
-    query.awaitTermination()
     return landed_tables(spark, folder)
 
 
 def landed_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    cleaned_schema = T.StructType([f for f in DECIDED_SCHEMA.fields if f.name in BAR_COLUMNS])
-    quarantine_schema = T.StructType(
-        [f for f in DECIDED_SCHEMA.fields if f.name in ("seq", "batch_id", "ticker", "date", "reason")]
-    )
-    cleaned = spark.read.schema(cleaned_schema).option("basePath", f"{folder}/cleaned").parquet(f"{folder}/cleaned/batch=*")
-    quarantine = spark.read.schema(quarantine_schema).option("basePath", f"{folder}/quarantine").parquet(
-        f"{folder}/quarantine/batch=*"
-    )
-    return cleaned.select(*BAR_COLUMNS), quarantine.select("seq", "batch_id", "ticker", "date", "reason")
-
-
-def _load_batch(spark: SparkSession, folder: str, table: PriceTable):
-    landing = _write_batch(folder)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        landing(batch, batch_id)
-        fresh = spark.read.parquet(f"{folder}/cleaned/batch={batch_id}")
-        history, _ = landed_tables(spark, folder)
-        affected = history.join(fresh.select("ticker").distinct(), "ticker", "left_semi")
-        load_features(all_features(affected), table)
-
-    return write
+    cleaned = _output(spark, folder, "cleaned").select(*BAR_COLUMNS)
+    return cleaned, _output(spark, folder, "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def streamed_feature_load(
@@ -185,12 +128,13 @@ def streamed_feature_load(
     the tickers that received bars over their whole retained history, then
     inserts the new keys into ``table``.  Returns the table afterwards."""
     table.create_if_absent()
-    stream = decide_landed(read_landed_stream(spark, source, pattern, files_per_batch))
-    query = (
-        stream.writeStream.foreachBatch(_load_batch(spark, folder, table))
-        .option("checkpointLocation", f"{folder}/_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    _create_outputs(spark, folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, folder)
+        history = _output(spark, folder, "cleaned")
+        fresh = history.where(F.col(BATCH) == batch_id).select("ticker").distinct()
+        load_features(all_features(history.select(*BAR_COLUMNS).join(fresh, "ticker", "left_semi")), table)
+
+    _run(read_landed_stream(spark, source, pattern, files_per_batch), write, f"{folder}/_checkpoint")
     return table.read()
