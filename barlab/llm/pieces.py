@@ -14,6 +14,7 @@ remembered while a Python worker lives.
 
 from __future__ import annotations
 
+import math
 import re
 import struct
 from array import array
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 MARK = "▁"
@@ -91,7 +93,7 @@ class Transducer(dict):
 
     def __init__(self, model: PieceModel):
         self._ids = {p: i for i, (p, kind) in enumerate(zip(model.pieces, model.kinds)) if kind == 1}
-        self._scores = model.scores
+        self._scores = {p: model.scores[i] for p, i in self._ids.items()}
         self._bytes_at = model.bytes_at
         self._longest: dict[str, int] = {}  # of the pieces that begin with these one or two characters
         for piece in self._ids:
@@ -99,29 +101,42 @@ class Transducer(dict):
         self._prefix = MARK if model.prefix else ""
         self._older: dict[str, bytes] = {}
         self._apart: dict[tuple[str, str], bool] = {}
-        self._written = [
-            bytes([i - self._bytes_at]) if kind == 6 else p.replace(MARK, " ").encode() if kind == 1 else b""
-            for i, (p, kind) in enumerate(zip(model.pieces, model.kinds))
-        ]
+        self._written = pa.array(
+            [
+                bytes([i - self._bytes_at]) if kind == 6 else p.replace(MARK, " ").encode() if kind == 1 else b""
+                for i, (p, kind) in enumerate(zip(model.pieces, model.kinds))
+            ],
+            pa.large_binary(),
+        )
 
     def _stay_apart(self, a: str, b: str) -> bool:
         """Whether merging the joined text of two pieces gives just these two."""
         known = self._apart.get((a, b))
         if known is None:
-            parts = list(a + b)
-            while len(parts) > 1:
-                ids = [self._ids.get(x + y) for x, y in zip(parts, parts[1:])]
-                best = max((self._scores[i], -k) for k, i in enumerate(ids) if i is not None) if any(i is not None for i in ids) else None
-                if best is None:
-                    break
-                k = -best[1]
-                parts[k : k + 2] = [parts[k] + parts[k + 1]]
-            known = parts == [a, b]
+            known = self._merge_apart(a, b)
             if len(self._apart) >= _REMEMBERED:
                 self._apart.clear()
             self._apart[a, b] = known
         return known
 
+    def _merge_apart(self, a: str, b: str) -> bool:
+        """Merges neighbours, best first, until nothing merges or a merge joins the end of ``a`` to ``b``."""
+        score, none = self._scores.get, -math.inf
+        parts, border = list(a + b), len(a) - 1
+        joined = [score(x + y, none) for x, y in zip(parts, parts[1:])]
+        while joined and (best := max(joined)) > none:
+            k = joined.index(best)
+            if k == border:
+                return False
+            border -= k < border
+            parts[k : k + 2] = [parts[k] + parts[k + 1]]
+            del joined[k]
+            if k:
+                joined[k - 1] = score(parts[k - 1] + parts[k], none)
+            if k < len(joined):
+                joined[k] = score(parts[k] + parts[k + 1], none)
+        return parts == [a, b]
+
     def _path(self, word: str) -> list[int]:
         """Follows the longest pieces first.
 
@@ -162,17 +177,20 @@ class Transducer(dict):
             self[word] = ids
         return ids
 
-    def encode(self, text: str | None) -> np.ndarray:
-        """The piece ids of a text; none for a null or empty one."""
+    def encode(self, text: str | None) -> bytes:
+        """The piece ids of a text, as the bytes of 32-bit numbers; none for a null or empty one."""
         if not text:
-            return np.zeros(0, np.int32)
-        words = _WORD.findall(self._prefix + text.replace(" ", MARK))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+            return b""
+        return b"".join(map(self.__getitem__, _WORD.findall(self._prefix + text.replace(" ", MARK))))
 
-    def decode(self, ids: np.ndarray) -> str:
-        """The text of a sequence of ids; broken characters become U+FFFD."""
-        text = b"".join(map(self._written.__getitem__, ids.tolist())).decode("utf-8", "replace")
-        return text[1:] if self._prefix and text[:1] == " " else text
+    def decode(self, ids: pa.ListArray) -> list[str]:
+        """The texts of lists of ids; broken characters become U+FFFD, and null gives an empty text."""
+        written = self._written.take(ids.flatten())
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(ids), 0).to_numpy()])
+        at = np.frombuffer(written.buffers()[1], np.int64)[written.offset + ends].tolist()
+        joined = memoryview(written.buffers()[2] or b"")
+        texts = [str(joined[start:end], "utf-8", "replace") for start, end in zip(at, at[1:])]
+        return [text[1:] if self._prefix and text[:1] == " " else text for text in texts]
 
 
 _transducers: dict[PieceModel, Transducer] = {}
@@ -186,9 +204,9 @@ def _transducer(model: PieceModel) -> Transducer:
     return _transducers[model]
 
 
-def _ids_array(found: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+def _ids_array(found: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, found)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -205,9 +223,9 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 texts = batch.column("text").to_pylist()
-                found = [transducer.encode(text) for text in texts]
-                same = [transducer.decode(ids) == (text or "") for ids, text in zip(found, texts)]
-                yield pa.record_batch([batch.column("doc_id"), _ids_array(found), pa.array(same)], ["doc_id", "pieces", "round_trip"])
+                ids = _ids_array([transducer.encode(text) for text in texts])
+                same = [back == (text or "") for back, text in zip(transducer.decode(ids), texts)]
+                yield pa.record_batch([batch.column("doc_id"), ids, pa.array(same, pa.bool_())], ["doc_id", "pieces", "round_trip"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, pieces array<int>, round_trip boolean")
@@ -220,7 +238,7 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         transducer = _transducer(shared.value)
         for batch in batches:
-            texts = [transducer.decode(np.array(ids or [], np.int32)) for ids in batch.column("pieces").to_pylist()]
+            texts = transducer.decode(batch.column("pieces"))
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
