@@ -14,8 +14,10 @@ import uuid
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from barlab.operators import cleaning
+from barlab.plans import loads
 from barlab.schema import FEATURE_SCHEMA, LANDED_SCHEMA
 from barlab.session import run_folder
 from barlab.sources import readers, snapshot
@@ -128,21 +130,13 @@ def write_landed_files(spark, folder, files=None):
                 os.replace(os.path.join(folder, f"part{i}", name), os.path.join(folder, f"landed_{i}.parquet"))
 
 
-@pytest.mark.parametrize("rows_per_chunk", [None, "1"])
-def test_stream_equals_batch_cleaning(spark, rows_per_chunk):
+def test_stream_equals_batch_cleaning(spark):
     source = tempfile.mkdtemp(prefix="barlab-stream-src-")
     write_landed_files(spark, source)
     landed = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(source, "landed_*.parquet"))
-
-    # One row per Arrow chunk hands each key's rows to the decider in pieces.
-    if rows_per_chunk:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_chunk)
-    try:
-        cleaned, quarantine = landing.streamed_bar_landing(
-            spark, source, run_folder(spark, "test-landing"), pattern="landed_*.parquet", files_per_batch=1
-        )
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    cleaned, quarantine = landing.streamed_bar_landing(
+        spark, source, run_folder(spark, "test-landing"), pattern="landed_*.parquet", files_per_batch=1
+    )
     assert_same_rows(cleaned.toPandas(), cleaning.clean_bars(landed).toPandas(), rel=0.0)
 
     batch_reasons = cleaning.quarantine_bad_bars(landed).groupBy("reason").count()
@@ -198,22 +192,93 @@ HOT_KEY_FILE = [
 ]
 
 
-@pytest.mark.parametrize("rows_per_chunk", [None, "1", "3"])
-def test_stream_decides_a_hot_key_in_pieces(spark, rows_per_chunk):
+def test_stream_decides_a_key_that_repeats_within_one_batch(spark):
     source = tempfile.mkdtemp(prefix="barlab-stream-hot-")
     write_landed_files(spark, source, [HOT_KEY_FILE])
     landed = spark.read.schema(LANDED_SCHEMA).parquet(os.path.join(source, "landed_*.parquet"))
-    if rows_per_chunk:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_chunk)
-    try:
-        cleaned, quarantine = landing.streamed_bar_landing(
-            spark, source, run_folder(spark, "test-landing-hot"), pattern="landed_*.parquet"
-        )
-        cleaned_rows, quarantined = cleaned.toPandas(), quarantine.toPandas()
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    cleaned, quarantine = landing.streamed_bar_landing(
+        spark, source, run_folder(spark, "test-landing-hot"), pattern="landed_*.parquet"
+    )
+    cleaned_rows, quarantined = cleaned.toPandas(), quarantine.toPandas()
     assert_same_rows(cleaned_rows, cleaning.clean_bars(landed).toPandas(), rel=0.0)
     assert cleaned_rows["close"].tolist() == [10.0]
     expected = cleaning.quarantine_bad_bars(landed).toPandas()
     assert_same_rows(quarantined[expected.columns.tolist()], expected, rel=0.0)
     assert sorted(quarantined["reason"]) == ["incomplete"] + ["invalid"] + ["repeated_key"] * 7
+
+
+def test_stream_goes_on_after_a_stop_inside_a_batch(spark, monkeypatch):
+    """The second delivery stops after its kept bars are written; the next run redoes it."""
+    source, folder = run_folder(spark, "test-deliveries"), run_folder(spark, "test-restart")
+
+    def deliver(rows):
+        spark.createDataFrame(rows, LANDED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+
+    deliver(FILES[0])
+    landing.streamed_bar_landing(spark, source, folder)
+    deliver(FILES[1])
+    with monkeypatch.context() as patch:
+        patch.setattr(loads, "expand_copies", lambda rows: rows.select(F.raise_error(F.lit("stopped")).alias("seq")))
+        with pytest.raises(Exception, match="stopped"):
+            landing.streamed_bar_landing(spark, source, folder)
+    deliver(FILES[2])
+    cleaned, quarantine = landing.streamed_bar_landing(spark, source, folder)
+    landed = spark.read.schema(LANDED_SCHEMA).parquet(source)
+    assert_same_rows(cleaned.toPandas(), cleaning.clean_bars(landed).toPandas(), rel=0.0)
+    assert_same_rows(quarantine.toPandas(), cleaning.quarantine_bad_bars(landed).toPandas(), rel=0.0)
+
+
+def test_landed_feed_is_split_into_two_tables(spark):
+    landed = spark.createDataFrame([row for rows in FILES for row in rows], LANDED_SCHEMA)
+    cleaned, quarantine = loads.land_feed(landed, run_folder(spark, "test-split"))
+    assert cleaned.count() + quarantine.count() == landed.count()
+    assert_same_rows(cleaned.toPandas(), cleaning.clean_bars(landed).toPandas(), rel=0.0)
+
+
+def test_first_row_of_a_new_key_wins_and_staging_is_removed(spark):
+    table = new_table(spark)
+    rows = [(*feature_row("AAA", D[0], close), seq) for seq, close in [(7, 12.0), (3, 11.0), (5, 10.0)]]
+    schema = StructType([*FEATURE_SCHEMA.fields, StructField("seq", LongType())])
+    table.insert_if_absent(spark.createDataFrame(rows, schema), order="seq")
+    assert stored_closes(table) == {("AAA", D[0]): 11.0}
+    left = os.listdir(os.path.dirname(run_folder(spark, "any")).removeprefix("file:"))
+    assert not [name for name in left if name.startswith(f"{table.name}-staging")]
+
+
+def test_created_table_states_its_constraints(spark):
+    rows = new_table(spark).schema_rows().collect()
+    assert [r.column_name for r in rows if r.in_key] == ["ticker", "date"]
+    assert len(rows) == 15 and not any(r.nullable for r in rows)
+    # A table made elsewhere without these rules does not claim them.
+    other = PriceTable(spark, f"prices_{uuid.uuid4().hex[:10]}", run_folder(spark, "test-table"))
+    spark.catalog.createTable(other.name, other.location, "parquet", FEATURE_SCHEMA)
+    assert all(r.nullable and not r.in_key for r in other.schema_rows().collect())
+
+
+def test_replacing_tickers_is_all_or_nothing(spark):
+    table = new_table(spark)
+    old = [feature_row("AAA", D[0], 1.0), feature_row("AAA", D[1], 2.0), feature_row("BBB", D[0], 3.0)]
+    table.insert_if_absent(spark.createDataFrame(old, FEATURE_SCHEMA))
+    tickers = spark.createDataFrame([("AAA",)], "ticker STRING")
+    bad = [feature_row("AAA", D[1], 9.0), feature_row("AAA", D[2], 1e8)]
+    with pytest.raises(LoadRejected):
+        table.replace_tickers(tickers, spark.createDataFrame(bad, FEATURE_SCHEMA))
+    assert table.read().count() == 3
+    table.replace_tickers(tickers, spark.createDataFrame(bad[:1], FEATURE_SCHEMA))
+    assert stored_closes(table) == {("AAA", D[1]): 9.0, ("BBB", D[0]): 3.0}
+
+
+def test_wide_snapshot_of_many_tickers_is_written_and_read_back(spark):
+    long = spark.range(1200).select(
+        F.format_string("T%04d.B", "id").alias("ticker"), F.lit(D[0]).cast("timestamp_ntz").alias("date"),
+        F.col("id").cast("double").alias("close"),
+    )
+    wide = snapshot.write_snapshot(long, run_folder(spark, "test-wide"))
+    row = wide.first().asDict()
+    assert len(row) == 1201 and row["close_t1199_b"] == 1199.0
+
+
+def test_download_headings_become_standard_names(spark):
+    df = spark.createDataFrame([("AAA", 1.0, 2)], "level_1 STRING, Open DOUBLE, other INT")
+    once = snapshot.normalize_columns(df)
+    assert once.columns == ["ticker", "open", "other"] == snapshot.normalize_columns(once).columns
