@@ -1,11 +1,20 @@
 """Removal of lines that a corpus already has, exactly or up to a few edits.
 
-Lines are joined by edit distance over segments.  With one segment more than the
-edits allowed, at least one survives in any line close enough; here one more is cut,
-so two survive, and lines that share only a stock phrase do not meet.  Each line
-looks its substrings up among the segments of lines of equal or slightly smaller
-length, only where that many edits can have moved them.  Pairs found are verified
-with a banded edit distance.  All of it is DataFrame functions.
+How many edits are allowed grows with the line.  Short lines are joined by edit
+distance over segments.  With one segment more than the edits allowed, at least one
+survives in any line close enough; here one more is cut, so two survive, and lines
+that share only a stock phrase do not meet.  Each line looks its substrings up among
+the segments of lines of equal or slightly smaller length, only where that many edits
+can have moved them.
+
+Long lines meet by runs of three words.  An edit changes at most four of them, so of
+two close lines' runs, each sorted by hash, the first common one stands among the
+first ``4 * edits + 1`` of both.
+
+Pairs found are verified with a banded edit distance.  Every line is compared with the
+earliest that shares a key first, and only lines that this leaves open with the others,
+so a large group of near copies costs about one comparison per copy.  All of it is
+DataFrame functions.
 """
 
 from __future__ import annotations
@@ -18,6 +27,9 @@ from pyspark.sql import functions as F
 from barlab.llm.tables import stored
 
 MOST_BROADCAST = 1_000_000
+# A word ends with any character that is not a cased letter or a digit, so scripts without spaces have words too.
+_WORD_ENDS = r"(?<=[^\p{Lu}\p{Ll}\p{N}])"
+_RUNS_AN_EDIT = 4
 
 
 def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
@@ -46,38 +58,72 @@ def _segment_keys(most_edits: int) -> Column:
     return F.array(*keys)
 
 
-def close_lines(lines: DataFrame, most_edits: int) -> DataFrame:
-    """Pairs ``a < b`` of hashes of different lines within the edit distance; ``lines`` has ``h, line``."""
-    keys = lines.select("h", F.explode(_segment_keys(most_edits)).alias("k")).select("k.key", "k.segment", "h").distinct()
-    keys = stored(keys, "line-segments")
-    own = keys.where("segment").select("key", F.col("h").alias("x"))
-    pairs = own.join(keys.select("key", "h"), "key").where("x != h")
-    pairs = stored(pairs.select(F.least("x", "h").alias("a"), F.greatest("x", "h").alias("b")).distinct(), "line-pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("h")).distinct(), "line-wanted")
-    if wanted.count() <= MOST_BROADCAST:
-        wanted = F.broadcast(wanted)
-    texts = stored(lines.select("h", "line").join(wanted, "h").dropDuplicates(["h"]), "line-texts")
-    both = pairs.join(texts.select(F.col("h").alias("a"), F.col("line").alias("line_a")), "a")
-    both = both.join(texts.select(F.col("h").alias("b"), F.col("line").alias("line_b")), "b")
-    return both.where(F.levenshtein("line_a", "line_b", most_edits) >= 0).select("a", "b")
+def _keys(lines: DataFrame, most_edits: int, chars_per_edit: int) -> DataFrame:
+    """``h, length, key, segment``: close lines share a key that is a segment in one of them."""
+    length, long = F.length("line"), (most_edits + 1) * chars_per_edit
+    words = F.when(length >= long, F.transform(F.split("line", _WORD_ENDS), lambda word: F.xxhash64(word)))
+    rows = lines.select("h", "line", length.alias("length"), words.alias("words"))
+    starts = F.slice("words", F.lit(1), F.greatest(F.size("words") - 2, F.lit(0)))
+    runs = F.transform(starts, lambda word, i: F.xxhash64(word, F.get("words", i + 1), F.get("words", i + 2)))
+    rows = rows.select("h", "line", "length", F.sort_array(F.array_distinct(runs)).alias("runs"))
+    # lines of few runs may have lost all of them
+    cut = (F.col("length") < long + most_edits) | (F.size("runs") <= 2 * _RUNS_AN_EDIT * most_edits)
+    first = F.slice("runs", F.lit(1), _RUNS_AN_EDIT * F.floor(F.col("length") / chars_per_edit).cast("int") + 1)
+    first = F.transform(first, lambda run: F.struct(run.alias("key"), F.lit(True).alias("segment")))
+    none = F.array().cast("array<struct<key:bigint,segment:boolean>>")
+    keys = F.concat(F.when(cut, _segment_keys(most_edits)).otherwise(none), F.coalesce(first, none))
+    return rows.select("h", "length", F.explode(keys).alias("k")).select("h", "length", "k.key", "k.segment")
+
+
+def _few(rows: DataFrame) -> DataFrame:
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+
+
+def lines_close_to_earlier(lines: DataFrame, firsts: DataFrame, most_edits: int, chars_per_edit: int) -> DataFrame:
+    """The hashes ``h`` of lines with a different, close line before them.
+
+    ``lines`` has ``h, line``; ``firsts`` has ``h`` and, as ``first``, where each line stands first.
+    """
+
+    def edits(length: Column) -> Column:
+        return F.greatest(F.lit(most_edits), F.floor(length / chars_per_edit).cast("int"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        both = pairs.distinct().join(texts.select(F.col("h").alias("before"), F.col("line").alias("line_before")), "before").join(texts, "h")
+        most = edits(F.least(F.length("line"), F.length("line_before")))
+        return both.where(F.call_function("levenshtein", "line", "line_before", most) >= 0).select("h").distinct()
+
+    keys = _keys(lines, most_edits, chars_per_edit)
+    shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high"), F.max("segment").alias("segment"))
+    shared = stored(shared.where("low != high and segment").select("key"), "line-shared")
+    members = stored(keys.join(_few(shared), "key").distinct().join(firsts.select("h", "first"), "h"), "line-segments")
+    wanted = stored(members.select("h").distinct(), "line-wanted")
+    texts = stored(lines.select("h", "line").join(_few(wanted), "h").dropDuplicates(["h"]), "line-texts")
+
+    earliest = members.groupBy("key").agg(F.min(F.struct("first", "h", "length")).alias("e"))
+    earliest = earliest.select("key", F.col("e.h").alias("before"), F.col("e.length").alias("length_before"))
+    near = F.abs(F.col("length") - F.col("length_before")) <= edits(F.least("length", "length_before"))
+    found = stored(verified(members.join(earliest, "key").where(near & (F.col("h") != F.col("before"))).select("h", "before")), "line-close")
+    rest = members.join(found, "h", "left_anti").join(earliest.select("key", F.col("before").alias("seen")), "key")
+    others = members.select("key", *[F.col(c).alias(f"{c}_before") for c in ("first", "length", "segment")], F.col("h").alias("before"))
+    open_pairs = rest.join(others, "key").where(near & F.expr("first_before < first and before != seen and (segment or segment_before)"))
+    return found.union(verified(open_pairs.select("h", "before")))
 
 
-def drop_known_lines(docs: DataFrame, most_edits: int = 1, least_chars: int = 20) -> DataFrame:
+def drop_known_lines(docs: DataFrame, most_edits: int = 1, least_chars: int = 20, chars_per_edit: int = 50) -> DataFrame:
     """The documents without lines that came before: the columns of the input, then ``n_lines, n_removed``.
 
-    A line goes if the same line, or one within ``most_edits`` edits, stands earlier in
-    the corpus by ``doc_id`` and line number.  Lines under ``least_chars`` characters
-    always stay.  One row per input row: equal rows are treated alike, a null text
+    A line goes if the same line, or a close one, stands earlier in the corpus by
+    ``doc_id`` and line number.  Close lines are ``most_edits`` edits apart, or one for
+    every ``chars_per_edit`` characters of the shorter line if that is more; beyond
+    ``most_edits``, a line needs over four different runs of three words for each edit
+    to be sure to be found.  Lines under ``least_chars`` characters always stay.  One row per input row: equal rows are treated alike, a null text
     stays null with no lines, and a text of known lines only becomes empty.
     """
     lines = _lines(docs, least_chars)
     place = F.struct("doc_id", "doc", "line_no")
     firsts = stored(lines.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-firsts")
-    close = stored(close_lines(lines, most_edits), "line-close")
-    first_a = firsts.select(F.col("h").alias("a"), F.col("first").alias("first_a"))
-    first_b = firsts.select(F.col("h").alias("b"), F.col("first").alias("first_b"))
-    later = close.join(first_a, "a").join(first_b, "b")
-    later = later.select(F.when(F.col("first_a") < F.col("first_b"), F.col("b")).otherwise(F.col("a")).alias("h")).distinct()
+    later = stored(lines_close_to_earlier(lines, firsts, most_edits, chars_per_edit), "line-later")
     known = firsts.where("n > 1").join(later, "h", "left_anti").select("h", "first")
     known = known.union(later.select("h", F.lit(None).cast(firsts.schema["first"].dataType)))
     gone = lines.select("doc_id", "doc", "line_no", "h").join(known, "h").where(F.col("first").isNull() | (F.col("first") != place))
