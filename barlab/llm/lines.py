@@ -32,10 +32,10 @@ _WORD_ENDS = r"(?<=[^\p{Lu}\p{Ll}\p{N}])"
 _RUNS_AN_EDIT = 4
 
 
-def _lines(docs: DataFrame, least_chars: int) -> DataFrame:
-    """``doc_id, doc, line_no, line, h`` of the lines long enough to count; ``doc`` tells rows with one id apart."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """``doc_id, doc, line_no, line, h`` of the lines that are not blank; ``doc`` tells rows with one id apart."""
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return rows.where(F.length(F.trim("line")) >= least_chars).withColumn("h", F.xxhash64("line"))
+    return rows.where(F.col("line").rlike(r"\S")).withColumn("h", F.xxhash64("line"))
 
 
 def _segment_keys(most_edits: int) -> Column:
@@ -117,13 +117,16 @@ def drop_known_lines(docs: DataFrame, most_edits: int = 1, least_chars: int = 20
     ``doc_id`` and line number.  Close lines are ``most_edits`` edits apart, or one for
     every ``chars_per_edit`` characters of the shorter line if that is more; beyond
     ``most_edits``, a line needs over four different runs of three words for each edit
-    to be sure to be found.  Lines under ``least_chars`` characters always stay.  One row per input row: equal rows are treated alike, a null text
-    stays null with no lines, and a text of known lines only becomes empty.
+    to be sure to be found.  Lines under ``least_chars`` characters go only if they are
+    the same, and blank lines always stay.  One row per input row: equal rows are treated
+    alike, a null text stays null with no lines, and a text of known lines only becomes
+    empty.
     """
-    lines = _lines(docs, least_chars)
+    lines = _lines(docs)
+    long = lines.where(F.length(F.trim("line")) >= least_chars)
     place = F.struct("doc_id", "doc", "line_no")
     firsts = stored(lines.groupBy("h").agg(F.min(place).alias("first"), F.count("*").alias("n")), "line-firsts")
-    later = stored(lines_close_to_earlier(lines, firsts, most_edits, chars_per_edit), "line-later")
+    later = stored(lines_close_to_earlier(long, firsts, most_edits, chars_per_edit), "line-later")
     known = firsts.where("n > 1").join(later, "h", "left_anti").select("h", "first")
     known = known.union(later.select("h", F.lit(None).cast(firsts.schema["first"].dataType)))
     gone = lines.select("doc_id", "doc", "line_no", "h").join(known, "h").where(F.col("first").isNull() | (F.col("first") != place))

@@ -41,7 +41,7 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_known_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that the corpus had before it, exactly or but for an edit."""
+    """Every document without the lines that the corpus had before it, exactly or but for a few edits."""
     documents = _table(spark, folder, "documents")
     return lines.drop_known_lines(documents.select("doc_id", "text"))
 
