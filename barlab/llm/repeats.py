@@ -8,6 +8,10 @@ anchors, so a window whose anchor occurs once is unique and takes no further
 part.  The other windows meet by anchor in the second shuffle, where their ranks
 are sorted at 50, 100 and then all bytes, and unique ones leave after each sort.
 
+Windows of an anchor that occurs very often are not gathered.  Each slice of the
+corpus sends the fingerprint of every different one once, and learns which of them
+are repeated.  So a passage in most documents costs one entry per slice.
+
 Texts are known by a hash throughout, so exact copies cost one text's work.
 """
 
@@ -26,6 +30,7 @@ from barlab.llm.text import Prefixes, mix, text_slices
 ANCHOR = 50
 _U = np.uint64
 _WINDOWS_AT_ONCE = 1_000_000
+_OFTEN = 1_000
 
 
 def _text_key() -> Column:
@@ -80,7 +85,10 @@ def _repeated(values: np.ndarray) -> np.ndarray:
 
 
 def _repeated_anchors(keyed: DataFrame, length: int, parts: int) -> DataFrame:
-    """``key, anchors``: the anchors of each text that also occur elsewhere; several rows per text."""
+    """``key, often, anchors``: the anchors of each text that also occur elsewhere; several rows per text.
+
+    Those that occur over ``_OFTEN`` times have rows of their own.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -120,18 +128,34 @@ def _repeated_anchors(keyed: DataFrame, length: int, parts: int) -> DataFrame:
         other = np.ones(len(anchor), bool)  # a copy of a text adds nothing to the text itself
         other[1:] = (anchor[1:] != anchor[:-1]) | (key[1:] != key[:-1]) | (place[1:] != place[:-1])
         anchor, key = anchor[other], key[other]
-        keep = _repeated(anchor)
-        anchor, key = anchor[keep], key[keep]
-        order = np.argsort(key, kind="stable")
-        anchor, key = anchor[order], key[order]
-        runs = _cuts(key)
-        for i in range(0, len(runs), 10_000):
-            some = runs[i : i + 10_000]
-            values = [anchor[a:b].tobytes() for a, b in some]
-            yield pa.record_batch([pa.array(key[[a for a, _ in some]]), pa.array(values, pa.binary())], ["key", "anchors"])
+        times = np.array([b - a for a, b in _cuts(anchor)], np.int64)
+        times = np.repeat(times, times)
+        for often, keep in ((False, (times > 1) & (times <= _OFTEN)), (True, times > _OFTEN)):
+            order = np.argsort(key[keep], kind="stable")
+            values, owner = anchor[keep][order], key[keep][order]
+            runs = _cuts(owner)
+            for i in range(0, len(runs), 10_000):
+                some = runs[i : i + 10_000]
+                lists = [values[a:b].tobytes() for a, b in some]
+                columns = [pa.array(owner[[a for a, _ in some]]), pa.array([often] * len(some)), pa.array(lists, pa.binary())]
+                yield pa.record_batch(columns, ["key", "often", "anchors"])
 
     packed = keyed.mapInArrow(find, "part int, anchors binary, keys binary, places binary")
-    return packed.repartition(parts, "part").mapInArrow(repeated, "key long, anchors binary")
+    return packed.repartition(parts, "part").mapInArrow(repeated, "key long, often boolean, anchors binary")
+
+
+def _spans(text: np.ndarray, start: np.ndarray, length: int) -> Iterator[pa.RecordBatch]:
+    """``key, start, end`` of every run of window starts that follow one another in a text."""
+    order = np.lexsort((start, text))
+    text, start = text[order], start[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] > start[:-1] + 1)
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(text)) - 1 if len(text) else heads
+    for i in range(0, len(heads), 50_000):
+        h, t = heads[i : i + 50_000], tails[i : i + 50_000]
+        columns = [pa.array(text[h]), pa.array(start[h].astype(np.int64)), pa.array(start[t].astype(np.int64) + length)]
+        yield pa.record_batch(columns, ["key", "start", "end"])
 
 
 def _repeated_windows(anchored: DataFrame, length: int, parts: int) -> DataFrame:
@@ -187,22 +211,68 @@ def _repeated_windows(anchored: DataFrame, length: int, parts: int) -> DataFrame
             found = _repeats_by_doubling(joined, begin, size[own], length)
             of = np.searchsorted(begin, found, "right") - 1
             text, start = key[own][of], place[own][of] + (found - begin[of])
-            order_of = np.lexsort((start, text))
-            text, start = text[order_of], start[order_of]
-            new = np.ones(len(text), bool)
-            new[1:] = (text[1:] != text[:-1]) | (start[1:] > start[:-1] + 1)
-            heads = np.flatnonzero(new)
-            tails = np.append(heads[1:], len(text)) - 1 if len(text) else heads
-            for i in range(0, len(heads), 50_000):
-                h, t = heads[i : i + 50_000], tails[i : i + 50_000]
-                yield pa.record_batch(
-                    [pa.array(text[h]), pa.array(start[h].astype(np.int64)), pa.array(start[t].astype(np.int64) + length)], ["key", "start", "end"]
-                )
+            yield from _spans(text, start, length)
 
     packed = anchored.mapInArrow(contexts, "part int, anchors binary, keys binary, places binary, sizes binary, bytes binary")
     return packed.repartition(parts, "part").mapInArrow(repeated, "key long, start long, end long")
 
 
+def _windows_met_often(anchored: DataFrame, length: int, parts: int) -> DataFrame:
+    """The same as ``_repeated_windows``, by counts of whole windows' fingerprints per slice of the corpus."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_slices(batches):
+            _, anchors = _window_anchors(data, offsets, length)
+            keys = part.column("key").to_pylist()
+            found = []
+            for i, lists in enumerate(part.column("anchors").to_pylist()):
+                own = anchors[offsets[i] : max(offsets[i], offsets[i + 1] - length + 1)]
+                found.append(np.flatnonzero(np.isin(own, np.frombuffer(b"".join(lists), _U))))
+            sizes = np.array([len(f) for f in found])
+            start = np.concatenate(found)
+            at = start + np.repeat(offsets[:-1], sizes)
+            row = (np.repeat(np.array(keys, np.int64), sizes), start.astype(np.int32), Prefixes(data).of(at, at + length))
+            # texts are there once, so the first one's key names the slice
+            yield pa.record_batch([pa.array(keys[:1], pa.int64()), *[pa.array([c.tobytes()], pa.binary()) for c in row]], ["slice", "keys", "starts", "prints"])
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, prints in zip(*[c.to_pylist() for c in batch.columns]):
+                values, times = np.unique(np.frombuffer(prints, _U), return_counts=True)
+                where = _dealt(values, parts)
+                order = np.argsort(where, kind="stable")
+                values, several, where = values[order], times[order] > 1, where[order]
+                rows = [(int(where[a]), name, values[a:b].tobytes(), several[a:b].tobytes()) for a, b in _cuts(where)]
+                if rows:
+                    kinds = [pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], ["part", "slice", "prints", "several"])
+
+    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*[c.to_pylist() for c in batch.columns])]
+        if not rows:
+            return
+        prints = np.frombuffer(b"".join(r[2] for r in rows), _U)
+        keep = _repeated(prints) | np.frombuffer(b"".join(r[3] for r in rows), bool)
+        end = 0
+        for _, name, own, _ in rows:
+            begin, end = end, end + len(own) // 8
+            if keep[begin:end].any():
+                told = prints[begin:end][keep[begin:end]].tobytes()
+                yield pa.record_batch([pa.array([name], pa.int64()), pa.array([told], pa.binary())], ["slice", "repeated"])
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, starts, prints, lists in zip(*[c.to_pylist() for c in batch.columns]):
+                keep = np.isin(np.frombuffer(prints, _U), np.frombuffer(b"".join(lists), _U))
+                yield from _spans(np.frombuffer(keys, np.int64)[keep], np.frombuffer(starts, np.int32)[keep], length)
+
+    slices = stored(anchored.mapInArrow(windows, "slice long, keys binary, starts binary, prints binary"), "repeat-slices")
+    packed = slices.select("slice", "prints").mapInArrow(counts, "part int, slice long, prints binary, several binary")
+    told = packed.repartition(parts, "part").mapInArrow(repeated, "slice long, repeated binary")
+    told = told.groupBy("slice").agg(F.collect_list("repeated").alias("repeated"))
+    return slices.join(told, "slice").select("keys", "starts", "prints", "repeated").mapInArrow(spans, "key long, start long, end long")
+
+
 def _repeats_by_doubling(data: np.ndarray, begin: np.ndarray, size: np.ndarray, length: int) -> np.ndarray:
     """Starts of windows, each inside one of the given stretches, whose bytes are there more than once."""
     prints = Prefixes(data)
@@ -233,8 +303,15 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         raise ValueError(f"length must be at least {2 * ANCHOR}")
     parts = shuffle_partitions(docs)
     keyed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), _text_key().alias("key"))
-    anchors = _repeated_anchors(keyed.select("key", "text"), length, parts).groupBy("key").agg(F.collect_list("anchors").alias("anchors"))
-    windows = _repeated_windows(keyed.select("key", "text").join(anchors, "key"), length, parts)
+    anchors = stored(_repeated_anchors(keyed.select("key", "text"), length, parts), "repeat-anchors")
+
+    def anchored(often: bool) -> DataFrame:
+        lists = anchors.where(F.col("often") == often).groupBy("key").agg(F.collect_list("anchors").alias("anchors"))
+        return keyed.select("key", "text").dropDuplicates(["key"]).join(lists, "key")
+
+    windows = _repeated_windows(anchored(False), length, parts)
+    if not anchors.where("often").isEmpty():
+        windows = windows.union(_windows_met_often(anchored(True), length, parts))
     copies = keyed.groupBy("key").agg(F.count("*").alias("n"), F.max(F.octet_length("text")).cast("long").alias("end"))
     copies = copies.where((F.col("n") > 1) & (F.col("end") >= length)).select("key", F.lit(0).cast("long").alias("start"), "end")
     spans = stored(windows.union(copies), "repeat-spans").groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
