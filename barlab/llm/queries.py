@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, lines, mixing, pieces, quality, repeats, shingle_join, toxicity, vector_groups, vector_search
+from barlab.llm import language, lines, mixing, pieces, quality, repeats, shingle_join, token_alignment, toxicity, url_rules, vector_groups, vector_search
+from barlab.llm.tables import stored
+from barlab.llm.url_rules import ALLOW, BLOCK, Rule
+
+URL_RULES = [
+    Rule("com", "/", ALLOW),
+    Rule("example.com", "/en/", BLOCK),
+    Rule("www.example.com", "/en/", ALLOW),
+    Rule("net", "/es/", BLOCK),
+    Rule("net", "/fr/", BLOCK),
+]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,3 +75,22 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return vector_search.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the encodings of every document by two tokenizers align, and how usual its token pairs are.
+
+    The tokenizers' files lie in ``TOKENIZER_DIR`` unless given.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    models = token_alignment.read_tokenizers(os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
+    aligned = token_alignment.group_digests(token_alignment.align_tokens(_table(spark, folder, "documents"), models))
+    sizes = {"n_a": "a", "n_b": "b", "n_groups": "a_ends", "n_links": "linked_a"}
+    counted = aligned.select("doc_id", *[F.size(c).cast("long").alias(n) for n, c in sizes.items()], "groups_sha256", "linked_a", "linked_b")
+    linked = stored(counted, "token-links")
+    return token_alignment.score_links(linked, token_alignment.link_counts(linked)).drop("linked_a", "linked_b")
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the url of every page is allowed or blocked, and by which rule."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), URL_RULES)
