@@ -84,11 +84,9 @@ def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None)
     """
     files = tokenizers or os.environ["TOKENIZER_DIR"]
     models = token_alignment.read_tokenizers(os.path.join(files, "byte_bpe_50k.json"), os.path.join(files, "piece_bpe_32k.model"))
-    aligned = token_alignment.group_digests(token_alignment.align_tokens(_table(spark, folder, "documents"), models))
-    sizes = {"n_a": "a", "n_b": "b", "n_groups": "a_ends", "n_links": "linked_a"}
-    counted = aligned.select("doc_id", *[F.size(c).cast("long").alias(n) for n, c in sizes.items()], "groups_sha256", "linked_a", "linked_b")
-    linked = stored(counted, "token-links")
-    return token_alignment.score_links(linked, token_alignment.link_counts(linked)).drop("linked_a", "linked_b")
+    linked = stored(token_alignment.summarise_alignment(_table(spark, folder, "documents"), models), "token-links")
+    scored = token_alignment.score_links(linked, token_alignment.link_counts(linked))
+    return scored.withColumn("n_links", F.col("n_groups")).drop("linked_a", "linked_b")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain
 
@@ -27,16 +27,15 @@ import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlab.llm.text import text_slices
+
 # How byte-level vocabularies split a text into words before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Texts encoded at once in a task.
-TEXTS_AT_ONCE = 256
 # tiktoken's split gives up on very long runs of spaces or of other characters.
 LONG_RUN = re.compile(r"(?<!\S)\S{20000}|(?<!\s)\s{20000}")
 
 # Ids are below this.
 MOST_IDS = 1 << 17
-ALIGNED = ["a", "b", "a_ends", "b_ends", "linked_a", "linked_b"]
 
 
 def _byte_characters() -> dict[str, int]:
@@ -155,8 +154,24 @@ def _lists(values: np.ndarray, starts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
 
 
-def align_batch(texts: list[str | None], byte_level: ByteLevel, pieces: Pieces) -> list[pa.ListArray]:
-    """Per text: ids of both encodings, after how many tokens of each a group ends, and the linked ids."""
+@dataclass
+class Alignment:
+    """Both encodings of some texts: ids one after another, and the cuts between groups.
+
+    ``a_cuts[i]`` and ``b_cuts[i]`` are the last tokens of a group.  The ``starts`` say where each
+    text's tokens and groups begin.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    a_starts: np.ndarray
+    b_starts: np.ndarray
+    a_cuts: np.ndarray
+    b_cuts: np.ndarray
+    group_starts: np.ndarray
+
+
+def align_texts(texts: list[str | None], byte_level: ByteLevel, pieces: Pieces) -> Alignment:
     texts = [text or "" for text in texts]
     spelled = [f" {text}".encode("utf-8", "replace") if text else b"" for text in texts]
     sides = []
@@ -177,76 +192,83 @@ def align_batch(texts: list[str | None], byte_level: ByteLevel, pieces: Pieces)
     # A text's last tokens end together, so only those before them are searched.
     final = a_starts[1:][kept] - 1
     cuts = np.sort(np.concatenate([common_ends(a_ends, b_ends, a_starts[:-1][kept], final), final]))
-    b_cuts = np.searchsorted(b_ends, a_ends[cuts])
-    groups = np.searchsorted(cuts, a_starts)
-    text_of = np.repeat(np.arange(len(texts)), np.diff(groups))
-    return [
-        _lists(a, a_starts),
-        _lists(b, b_starts),
-        _lists(cuts + 1 - a_starts[text_of], groups),
-        _lists(b_cuts + 1 - b_starts[text_of], groups),
-        _lists(a[cuts], groups),
-        _lists(b[b_cuts], groups),
-    ]
+    return Alignment(a, b, a_starts, b_starts, cuts, np.searchsorted(b_ends, a_ends[cuts]), np.searchsorted(cuts, a_starts))
+
+
+def _aligned(docs: DataFrame, files: TokenizerFiles, describe: Callable[[Alignment], dict[str, pa.Array]], fields: str) -> DataFrame:
+    """``doc_id`` and what ``describe`` gives for about a megabyte of texts at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast((files.byte_level, files.pieces))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        byte_level, pieces = ByteLevel(shared.value[0]), Pieces(shared.value[1])
+        for batch, _, _ in text_slices(batches):
+            found = describe(align_texts(batch.column("text").to_pylist(), byte_level, pieces))
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), **found})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {fields}")
 
 
 def align_tokens(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
-    """``doc_id, a, b, a_ends, b_ends, linked_a, linked_b`` for every row of ``docs``.
+    """``doc_id, a, b, a_ends, b_ends`` for every row of ``docs``.
 
     ``a`` are the byte-level ids of a space and the text, ``b`` its SentencePiece ids.
-    Group ``i`` ends after ``a_ends[i]`` tokens of ``a`` and ``b_ends[i]`` of ``b``; its last
-    tokens, ``linked_a[i]`` and ``linked_b[i]``, end at the same byte.
+    Group ``i`` ends after ``a_ends[i]`` tokens of ``a`` and ``b_ends[i]`` of ``b``.
     Special tokens' names in a text are plain text.  All arrays are empty for a text
     that is null, empty, or not spelled byte for byte by both encodings (one that holds
     SentencePiece's mark for a space).  Repeated rows, null ids and other columns change nothing.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((files.byte_level, files.pieces))
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        byte_level, pieces = ByteLevel(shared.value[0]), Pieces(shared.value[1])
-        for whole in batches:
-            for at in range(0, len(whole), TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
-                columns = align_batch(batch.column("text").to_pylist(), byte_level, pieces)
-                yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", *ALIGNED])
+    def arrays(of: Alignment) -> dict[str, pa.Array]:
+        text = np.repeat(np.arange(len(of.a_starts) - 1), np.diff(of.group_starts))
+        return {
+            "a": _lists(of.a, of.a_starts),
+            "b": _lists(of.b, of.b_starts),
+            "a_ends": _lists(of.a_cuts + 1 - of.a_starts[text], of.group_starts),
+            "b_ends": _lists(of.b_cuts + 1 - of.b_starts[text], of.group_starts),
+        }
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    arrays = ", ".join(f"{c} array<int>" for c in ALIGNED)
-    return docs.select("doc_id", "text").mapInArrow(align, f"doc_id {kind}, {arrays}")
+    return _aligned(docs, files, arrays, "a array<int>, b array<int>, a_ends array<int>, b_ends array<int>")
 
 
-def group_digests(aligned: DataFrame) -> DataFrame:
-    """``aligned`` with ``groups_sha256``, to compare alignments without keeping them.
+def summarise_alignment(docs: DataFrame, files: TokenizerFiles) -> DataFrame:
+    """What ``align_tokens`` finds, in short: ``doc_id, n_a, n_b, n_groups, groups_sha256, linked_a, linked_b``.
 
-    It is the SHA-256 in lower-case hex of the groups written as ``a1,a2|b1;a3|b2,b3``, and
-    empty for a text without tokens.
+    ``groups_sha256`` tells whether two alignments are the same: the SHA-256 in lower-case hex of the
+    groups written as ``a1,a2|b1;a3|b2,b3``, and empty for a text without tokens.  ``linked_a``
+    and ``linked_b`` are the tokens that end each group.
     """
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(MOST_IDS)], pa.large_binary())
-        for batch in batches:
-            a, b, a_ends, b_ends = (batch.column(c) for c in ALIGNED[:4])
-            found = [
-                hashlib.sha256(memoryview(written.take(pa.array(order)).buffers()[2])[:-1]).hexdigest() if len(order) else ""
-                for order in map(_written_order, *(map(np.asarray, c.to_numpy(zero_copy_only=False)) for c in (a, b, a_ends, b_ends)))
-            ]
-            yield pa.record_batch([*batch.columns, pa.array(found, pa.string())], [*names, "groups_sha256"])
-
-    names = aligned.columns
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in aligned.schema.fields)
-    return aligned.mapInArrow(digest, f"{fields}, groups_sha256 string")
-
-
-def _written_order(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray) -> np.ndarray:
-    """Both sides' ids in the order in which their groups are written, raised by the mark that follows."""
-    out = np.empty(len(a) + len(b), np.int64)
-    if len(out):
-        a, b = a.astype(np.int64), b.astype(np.int64)
-        a[a_ends - 1] += MOST_IDS
-        b[b_ends - 1] += 2 * MOST_IDS
-        before = np.concatenate([[0], b_ends[:-1]])
-        out[np.arange(len(a)) + np.repeat(before, np.diff(a_ends, prepend=0))] = a
-        out[np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = b
+    def summary(of: Alignment) -> dict[str, pa.Array]:
+        written = pa.array(_written_groups(of))
+        ends = (of.a_starts + of.b_starts).tolist()
+        digests = [_digest(written[start:end]) if end > start else "" for start, end in zip(ends, ends[1:])]
+        return {
+            "n_a": pa.array(np.diff(of.a_starts)),
+            "n_b": pa.array(np.diff(of.b_starts)),
+            "n_groups": pa.array(np.diff(of.group_starts)),
+            "groups_sha256": pa.array(digests, pa.string()),
+            "linked_a": _lists(of.a[of.a_cuts], of.group_starts),
+            "linked_b": _lists(of.b[of.b_cuts], of.group_starts),
+        }
+
+    numbers = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(MOST_IDS)], pa.large_binary())
+
+    def _digest(order: pa.Array) -> str:
+        return hashlib.sha256(memoryview(numbers.take(order).buffers()[2])[:-1]).hexdigest()
+
+    return _aligned(docs, files, summary, "n_a long, n_b long, n_groups long, groups_sha256 string, linked_a array<int>, linked_b array<int>")
+
+
+def _written_groups(of: Alignment) -> np.ndarray:
+    """Both sides' ids in the order in which groups are written, raised by the mark that follows each."""
+    out = np.empty(len(of.a) + len(of.b), np.int64)
+    a, b = of.a.astype(np.int64), of.b.astype(np.int64)
+    a[of.a_cuts] += MOST_IDS
+    b[of.b_cuts] += 2 * MOST_IDS
+    b_before = np.concatenate([[0], of.b_cuts[:-1] + 1])[: len(of.b_cuts)]
+    out[np.arange(len(a)) + np.repeat(b_before, np.diff(of.a_cuts, prepend=-1))] = a
+    out[np.arange(len(b)) + np.repeat(of.a_cuts + 1, np.diff(of.b_cuts, prepend=-1))] = b
     return out
 
 

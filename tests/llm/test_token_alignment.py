@@ -49,7 +49,8 @@ def test_groups_and_counts_equal_those_of_sets(spark, documents, paths):
     rng = random.Random(5)
     texts = TEXTS + ["".join(rng.choice("abcdefg  hé.1") for _ in range(rng.randint(1, 300))) for _ in range(60)]
     rows = [*enumerate(texts), (None, TEXTS[4]), (4, TEXTS[4])]
-    aligned = token_alignment.group_digests(token_alignment.align_tokens(documents(rows), token_alignment.read_tokenizers(*paths))).cache()
+    files = token_alignment.read_tokenizers(*paths)
+    aligned = token_alignment.summarise_alignment(documents(rows), files).cache()
     counts = token_alignment.link_counts(aligned)
     found = token_alignment.score_links(aligned, counts).collect()
 
@@ -68,11 +69,18 @@ def test_groups_and_counts_equal_those_of_sets(spark, documents, paths):
         n = [pairs[a[-1], b[-1]] for a, b in row]
         usual = sum(pairs[a[-1], b[-1]] == best[b[-1]] for a, b in row)
         expected.append((i, len(row), usual, sum(n), hashlib.sha256(text.encode()).hexdigest() if row else ""))
-    assert Counter((r.doc_id, len(r.a_ends), r.n_best, r.count_sum, r.groups_sha256) for r in found) == Counter(expected)
+    assert Counter((r.doc_id, r.n_groups, r.n_best, r.count_sum, r.groups_sha256) for r in found) == Counter(expected)
+    arrays = token_alignment.align_tokens(documents(rows), files).collect()
+    spelled = [[(a, b) for a, b in zip(cut(r.a, r.a_ends), cut(r.b, r.b_ends))] for r in arrays]
+    assert sorted(spelled) == sorted(groups)
+
+
+def cut(ids, ends):
+    return [ids[start:end] for start, end in zip([0, *ends], ends)]
 
 
 def test_an_empty_corpus(documents, paths):
-    aligned = token_alignment.align_tokens(documents([]), token_alignment.read_tokenizers(*paths))
+    aligned = token_alignment.summarise_alignment(documents([]), token_alignment.read_tokenizers(*paths))
     assert token_alignment.score_links(aligned, token_alignment.link_counts(aligned)).collect() == []
 
 
