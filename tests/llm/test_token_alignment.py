@@ -30,9 +30,9 @@ def plain_groups(text, byte_level, pieces):
     to_byte = token_alignment._byte_characters()
     if not text:
         return []
-    a = byte_level.encode(" " + text, add_special_tokens=False)
+    a = byte_level.encode(" " + text, add_special_tokens=False).ids
     b = pieces.encode(text)
-    spelled_a = [bytes(to_byte[c] for c in byte_level.id_to_token(i)) for i in a.ids]
+    spelled_a = [bytes(to_byte[c] for c in byte_level.id_to_token(i)) for i in a]
     spelled_b = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode() for i in b for p in [pieces.id_to_piece(i)]]
     if not b"".join(spelled_a) == b"".join(spelled_b) == f" {text}".encode():
         return []
@@ -40,7 +40,7 @@ def plain_groups(text, byte_level, pieces):
     groups, i, j = [], 0, 0
     for end in sorted(set(a_ends) & set(b_ends)):
         x, y = a_ends.index(end, i) + 1, b_ends.index(end, j) + 1
-        groups.append((a.ids[i:x], b[j:y]))
+        groups.append((a[i:x], b[j:y]))
         i, j = x, y
     return groups
 
