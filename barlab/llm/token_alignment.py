@@ -34,6 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # tiktoken's split gives up on very long runs of spaces or of other characters.
 LONG_RUN = re.compile(r"(?<!\S)\S{20000}|(?<!\s)\s{20000}")
 
+LINKS_AT_ONCE = 1 << 18
 # Ids are below this.
 MOST_IDS = 1 << 17
 
@@ -297,12 +298,24 @@ def score_links(linked: DataFrame, counts: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, n, best = shared.value
-        for batch in batches:
+        for batch in _cut_by_links(batches):
             a, b = (batch.column(c) for c in ("linked_a", "linked_b"))
             at = np.searchsorted(pairs, b.flatten().to_numpy().astype(np.int64) * (1 << 32) + a.flatten().to_numpy())
-            ends = np.cumsum(a.value_lengths().to_numpy())
-            sums = [np.concatenate([[0], np.cumsum(column[at], dtype=np.int64)])[np.concatenate([[0], ends])] for column in (best, n)]
+            ends = np.cumsum(np.concatenate([[0], a.value_lengths().to_numpy()]))
+            sums = [np.concatenate([[0], np.cumsum(column[at], dtype=np.int64)])[ends] for column in (best, n)]
             yield pa.record_batch([*batch.columns, *(pa.array(np.diff(s)) for s in sums)], [*names, "n_best", "count_sum"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in linked.schema.fields)
     return linked.mapInArrow(score, f"{fields}, n_best long, count_sum long")
+
+
+def _cut_by_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of up to ``LINKS_AT_ONCE`` links, or of one row."""
+    for batch in batches:
+        ends = np.cumsum(batch.column("linked_a").value_lengths().to_numpy())
+        at = 0
+        while at < len(batch):
+            passed = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, passed + LINKS_AT_ONCE, "right")))
+            yield batch.slice(at, end - at)
+            at = end
