@@ -34,7 +34,7 @@ from barlab.operators.series import (
     series_layout,
     trailing,
 )
-from barlab.operators.smoothing import KernelSpec, apply_kernel, ema_alpha, wilder_alpha
+from barlab.operators.smoothing import STATE, KernelSpec, apply_kernel, ema_alpha, wilder_alpha
 from barlab.schema import BAR_COLUMNS, KEY
 
 
@@ -158,6 +158,7 @@ def series_indicators(
     periods: Periods = DEFAULTS,
     layout: Layout | None = None,
     keep: list[str] | None = None,
+    states: bool = False,
 ) -> DataFrame:
     """Bars with the requested indicator columns added.
 
@@ -165,7 +166,27 @@ def series_indicators(
     of each ticker are left out of every indicator except ``ma_cross`` and
     ``mean_reversion``; on them, the others are meaningless.  The result
     carries ``_rn`` (the row's position within its ticker), ``keep`` (default:
-    the bar columns) and ``outputs``.
+    the bar columns) and ``outputs``.  With ``states`` it also has ``_state``, from which
+    ``laid_out_indicators`` can go on later; each ticker's last row has one.
+    """
+    keep = list(keep or BAR_COLUMNS)
+    laid = series_layout(bars.select(*dict.fromkeys([*KEY, *keep, *BAR_COLUMNS])), layout)
+    return laid_out_indicators(laid, outputs, start_row=start_row, periods=periods, keep=keep, states=states)
+
+
+def laid_out_indicators(
+    laid: DataFrame,
+    outputs: list[str],
+    *,
+    start_row: int = 1,
+    periods: Periods = DEFAULTS,
+    keep: list[str] | None = None,
+    seeds: DataFrame | None = None,
+    states: bool = False,
+) -> DataFrame:
+    """``series_indicators`` over rows that have their chunk, halo flag and position.
+
+    ``seeds`` gives the states from which chunks go on, instead of searching for them.
     """
     wanted = set(outputs)
     unknown = wanted - ALL_OUTPUTS
@@ -173,7 +194,6 @@ def series_indicators(
         raise ValueError(f"unknown indicators: {sorted(unknown)}")
     keep = list(keep or BAR_COLUMNS)
     p = periods
-    laid = series_layout(bars.select(*dict.fromkeys([*KEY, *keep, *BAR_COLUMNS])), layout)
     rn = F.col(RN)
     in_hist = rn >= start_row
     first_hist = rn == start_row
@@ -246,7 +266,7 @@ def series_indicators(
         )
         window_outputs = [c for c in staged.columns if c in wanted and c not in KERNEL_OUTPUTS]
         passthrough = list(dict.fromkeys(keep + [RN, HALO, CHUNK] + window_outputs))
-        staged = apply_kernel(staged, spec, passthrough)
+        staged = apply_kernel(staged, spec, passthrough, seeds=seeds, states=states)
 
     result = drop_halo(staged)
-    return result.select(*dict.fromkeys(keep + [RN] + list(outputs)))
+    return result.select(*dict.fromkeys(keep + [RN] + list(outputs) + ([STATE] if states else [])))

@@ -8,7 +8,8 @@ whole job.
 
 ``series_layout`` therefore cuts long tickers into chunks of about
 ``chunk_rows`` consecutive rows.  Every chunk after the first also receives
-the last ``halo_rows`` (or more) rows of the chunk before it, flagged as halo.
+the last ``halo_rows`` (or more) rows of the chunk before it, flagged as halo; a
+chunk that has fewer is joined to the next.
 Windows and recurrences then run per ``(ticker, chunk)``; halo rows give the
 lags and trailing frames their exact history and the recursive smoothers a
 first guess at their state (see ``barlab.operators.smoothing``), and are
@@ -86,6 +87,12 @@ def _chunk_plan(bars: DataFrame, layout: Layout, long_tickers: DataFrame) -> Dat
     days = days.withColumn("_before", before)
     days = days.withColumn(CHUNK, F.floor(F.col("_before") / F.lit(layout.chunk_rows)).cast(T.LongType()))
     in_chunk = Window.partitionBy(SERIES_KEY, CHUNK)
+    # After a very large day a chunk may be shorter than the history that the next one
+    # needs.  It then becomes the beginning of that next chunk.
+    closes = (F.lead(CHUNK).over(by_day) != F.col(CHUNK)) & (F.col("_rows") >= layout.halo_rows)
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    days = days.withColumn("_rows", F.sum("_n").over(in_chunk)).withColumn("_closes", closes)
+    days = days.withColumn(CHUNK, F.coalesce(F.count_if("_closes").over(earlier), F.lit(0)).cast(T.LongType()))
     days = days.withColumn("_next", F.lead(CHUNK).over(by_day)).withColumn(
         "_prev", F.lag(CHUNK).over(by_day)
     )

@@ -35,6 +35,7 @@ from barlab.operators.series import LONG, OPENS
 from barlab.session import staged
 
 SEED = "_seed"
+STATE = "_state"
 # State of a smoother that has seen no value: no average, no gap to count.
 UNSEEN = (float("nan"), -1)
 
@@ -178,10 +179,11 @@ def _unpack(packed: bytes, state: dict) -> None:
         state[name] = (values[2 * i], int(values[2 * i + 1]))
 
 
-def _pieces(batches, opens: bool):
+def _pieces(batches, opens: bool, apart: bool = False):
     """``(rows, starts)``: batches with a flag on each series' first row.
 
-    With ``opens``, batches are also cut where a chunk's own rows begin.
+    With ``opens``, batches are also cut where a chunk's own rows begin, and with
+    ``apart`` where a series does.
     """
     last = None
     for batch in batches:
@@ -196,22 +198,26 @@ def _pieces(batches, opens: bool):
             starts[1:] = other.to_numpy(zero_copy_only=False)
         last = (ticker[n - 1].as_py(), chunk[n - 1].as_py())
         cuts = np.flatnonzero(batch.column(OPENS).to_numpy(zero_copy_only=False)).tolist() if opens else []
+        cuts += np.flatnonzero(starts).tolist() if apart else []
         for lo, hi in pairwise(sorted({0, *cuts, n})):
             yield batch.slice(lo, hi - lo), starts[lo:hi]
 
 
-def make_kernel(spec: KernelSpec, passthrough: list[str], seeded: bool = False):
+def make_kernel(spec: KernelSpec, passthrough: list[str], seeded: bool = False, states: bool = False):
     """A ``mapInArrow`` function computing ``spec`` over sorted series.
 
     With ``seeded``, the first own row of a chunk carries the state to go on from.
+    With ``states``, some rows, a series' last among them, carry the state after them.
     """
 
     def run(batches):
         state: dict = {}
-        for rows, starts in _pieces(batches, seeded):
+        for rows, starts in _pieces(batches, seeded, states):
             if seeded and rows.column(OPENS)[0].as_py():
                 _unpack(rows.column(SEED)[0].as_py(), state)
             out = _outputs(spec, rows, starts, state)
+            if states:
+                out[STATE] = pa.array([None] * (rows.num_rows - 1) + [_pack(state)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [rows.column(c) for c in passthrough] + list(out.values()), names=[*passthrough, *out]
             )
@@ -290,17 +296,21 @@ def chunk_seeds(rows: DataFrame, spec: KernelSpec) -> DataFrame:
         edges = staged(edges.join(wrong, ["ticker", "_chunk"], "left_anti").unionByName(again), "chunk-edges")
 
 
-def apply_kernel(df: DataFrame, spec: KernelSpec, passthrough: list[str]) -> DataFrame:
+def apply_kernel(
+    df: DataFrame, spec: KernelSpec, passthrough: list[str], *, seeds: DataFrame | None = None, states: bool = False
+) -> DataFrame:
     """``passthrough`` columns and the kernel's outputs for every row of ``df``.
 
     ``df`` must be partitioned by ``(ticker, _chunk)``.  Where it has a column
     ``_opens`` (true on the first own row of a chunk after a ticker's first),
-    those chunks go on from where the one before ended.
+    those chunks go on from where the one before ended, or from ``seeds``
+    (``ticker, _chunk, _seed``) if given.  With ``states``, ``_state`` is set on some rows,
+    each chunk's last among them.
     """
     seeded = OPENS in df.columns
     rows = df.select(*dict.fromkeys(["ticker", "_chunk", "date", *([OPENS] if seeded else []), *passthrough, *spec.inputs()]))
     if seeded:
-        long_rows = df.where(LONG)
-        rows = _with_seeds(rows, chunk_seeds(long_rows, spec), "left")
+        rows = _with_seeds(rows, chunk_seeds(df.where(LONG), spec) if seeds is None else seeds, "left")
     fields = [df.schema[c] for c in passthrough] + spec.output_fields()
-    return _in_order(rows).mapInArrow(make_kernel(spec, passthrough, seeded), T.StructType(fields))
+    fields += [T.StructField(STATE, T.BinaryType())] if states else []
+    return _in_order(rows).mapInArrow(make_kernel(spec, passthrough, seeded, states), T.StructType(fields))

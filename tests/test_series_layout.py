@@ -107,3 +107,16 @@ def test_other_tickers_change_nothing(spark, sf001, long_bars):
     alone = all_features(bars).toPandas()
     together = all_features(bars.unionByName(long_bars)).where(~F.col("ticker").isin("HOT", "AAA", "BBB")).toPandas()
     assert_same_rows(together[FEATURE_COLUMNS], alone[FEATURE_COLUMNS], rel=0.0, keys=["ticker", "date"])
+
+
+def test_a_short_chunk_after_a_very_large_day_loses_no_history(spark):
+    """Days of 10 to 45 rows in chunks of about 30; values are made up."""
+    rng = np.random.default_rng(5)
+    rows = []
+    for day, n in enumerate([10, 45, 5, 30, 30, 30]):
+        for i in range(n):
+            c = float(rng.uniform(50, 60))
+            rows.append(("HOT", dt.datetime(2024, 1, 1 + day, 0, i), c, c + 1, c - 1, c, float(rng.integers(1, 99))))
+    bars = spark.createDataFrame(rows, BAR_SCHEMA)
+    whole = all_features(bars).toPandas()
+    assert_same_rows(all_features(bars, layout=Layout(chunk_rows=30, halo_rows=25)).toPandas(), whole, rel=1e-12, keys=["ticker", "date"])
