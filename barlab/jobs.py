@@ -18,7 +18,7 @@ from barlab.operators import cleaning
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
 from barlab.operators.series import Layout
-from barlab.plans import analysis, loads, reports
+from barlab.plans import analysis, backtest, loads, reports
 from barlab.plans import features as feat
 from barlab.schema import BAR_COLUMNS, KEY
 from barlab.session import run_folder, staged
@@ -256,6 +256,11 @@ def signal_performance(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.signal_performance(features(spark, folder), layout=feed_layout(spark, folder))
 
 
+def trailing_stop_trades(spark: SparkSession, folder: str) -> DataFrame:
+    rows = staged(features(spark, folder).select(*KEY, "close", "atr", "ma_cross"), "features")
+    return backtest.trailing_stop_trades(rows)
+
+
 def full_pipeline_second_clean(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.rows_without_vwap(feat.all_features(halted(spark, folder)))
 

@@ -94,6 +94,15 @@ def valid_bars(df: DataFrame) -> DataFrame:
     return df.where(valid_bar())
 
 
+def first_arrivals(landed: DataFrame) -> DataFrame:
+    """``seq`` and the bar columns of each key's first complete arrival, which decides the key.
+
+    Further columns of ``landed`` that are complete keep their names.
+    """
+    others = [c for c in landed.columns if c not in ("seq", "batch_id", *BAR_COLUMNS)]
+    return dedup_keep_first(drop_incomplete(landed).select("seq", *others, *BAR_COLUMNS))
+
+
 def clean_bars(landed: DataFrame) -> DataFrame:
     """Cleaned long bars: ``ticker, date, open, high, low, close, volume``.
 
