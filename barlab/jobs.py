@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlab.operators import cleaning
+from barlab.operators import adjustment, cleaning
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
 from barlab.operators.series import Layout
@@ -265,6 +265,10 @@ def full_pipeline_second_clean(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.rows_without_vwap(feat.all_features(halted(spark, folder)))
 
 
+def adjusted_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return adjustment.adjusted_bars(spark.read.parquet(readers.table_path(folder, "halted_snapshot")))
+
+
 def trading_halts(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.trading_halts(halted(spark, folder))
 

@@ -9,7 +9,9 @@ canonical one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import ast
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,7 +61,10 @@ def snapshot_to_long(wide: DataFrame) -> DataFrame:
     Columns ``ticker, date, open, high, low, close, volume, dividends``; NaN
     becomes NULL.  A narrow projection per row; no shuffle.
     """
-    tickers = snapshot_columns(wide)
+    return _one_row_per_ticker(wide, snapshot_columns(wide), F.col("date").cast(T.TimestampNTZType()))
+
+
+def _one_row_per_ticker(wide: DataFrame, tickers: dict[str, dict[str, str]], date: Column) -> DataFrame:
     entries = []
     for ticker in sorted(tickers):
         fields = tickers[ticker]
@@ -70,10 +75,44 @@ def snapshot_to_long(wide: DataFrame) -> DataFrame:
             for f in SNAPSHOT_FIELDS
         ]
         entries.append(F.struct(F.lit(ticker).alias("ticker"), *values))
-    long = wide.select(F.col("date").cast(T.TimestampNTZType()).alias("date"), F.inline(F.array(*entries)))
+    long = wide.select(date.alias("date"), F.inline(F.array(*entries)))
     return long.select("ticker", "date", *SNAPSHOT_FIELDS)
 
 
+def heading_columns(columns: list[str]) -> dict[str, dict[str, str]]:
+    """Ticker -> field -> column name, from headings such as ``('Close', 'WYFMH.B')``.
+
+    Tickers stay as they are written.  Fields that bars don't have are left out.
+    """
+    tickers: dict[str, dict[str, str]] = {}
+    for name in columns:
+        if name.startswith("("):
+            field, ticker = ast.literal_eval(name)
+            fields = tickers.setdefault(ticker, {})
+            if field.lower() in SNAPSHOT_FIELDS:
+                fields[field.lower()] = name
+    return tickers
+
+
+def read_download(spark: SparkSession, path: str) -> DataFrame:
+    """Long bars from the file that a download writes: a row per day, headings of two levels.
+
+    The columns are those of ``snapshot_to_long``.  The day is in ``Date``, a timestamp without zone
+    in nanoseconds, which Spark reads as a number; so no session time zone shifts it.
+    """
+    setting = "spark.sql.legacy.parquet.nanosAsLong"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        wide = spark.read.parquet(path)
+    finally:
+        spark.conf.set(setting, before)
+    date = F.col("Date").cast(T.TimestampNTZType())
+    if isinstance(wide.schema["Date"].dataType, T.LongType):
+        date = F.expr("timestamp_ntz'1970-01-01' + make_dt_interval(0, 0, 0, cast(`Date` div 1000 as decimal(24, 0)) / 1000000)")
+    return _one_row_per_ticker(wide, heading_columns(wide.columns), date)
+
+
 def normalize_columns(bars: DataFrame) -> DataFrame:
     """Download headings become standard names; other columns keep theirs.
 

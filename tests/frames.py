@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["landed_bars", "text_bars", "wide_snapshot", "stored_prices", "symbols"]
+TABLES = ["landed_bars", "text_bars", "wide_snapshot", "stored_prices", "symbols", "halted_snapshot", "feature_batch"]
 
 
 def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
