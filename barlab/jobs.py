@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barlab.operators import adjustment, cleaning
+from barlab.operators import adjustment, cleaning, lookup
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
 from barlab.operators.series import Layout
@@ -37,6 +37,10 @@ LOOKBACK_LOADS = [
     (dt.datetime(2025, 12, 31, 18), 12),
 ]
 
+# EMA spans and Wilder periods of the moving-average study.
+SWEEP_FAST = [3, 5, 8, 13, 21]
+SWEEP_SLOW = [34, 55, 89, 144]
+
 
 def landed(spark: SparkSession, folder: str) -> DataFrame:
     return readers.read_landed_bars(spark, readers.table_path(folder, "landed_bars"))
@@ -256,6 +260,15 @@ def signal_performance(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.signal_performance(features(spark, folder), layout=feed_layout(spark, folder))
 
 
+def ma_cross_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    bars = staged(cleaned(spark, folder).select(*KEY, "close"), "closes")
+    return backtest.ma_cross_sweep(bars, SWEEP_FAST, SWEEP_SLOW)
+
+
+def batch_price_jumps(spark: SparkSession, folder: str) -> DataFrame:
+    return lookup.price_jumps(spark.read.parquet(readers.table_path(folder, "feature_batch")), stored(spark, folder))
+
+
 def trailing_stop_trades(spark: SparkSession, folder: str) -> DataFrame:
     rows = staged(features(spark, folder).select(*KEY, "close", "atr", "ma_cross"), "features")
     return backtest.trailing_stop_trades(rows)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from itertools import product
+
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.operators.folding import fold
 from barlab.operators.series import Layout
+from barlab.operators.smoothing import UNSEEN, ema_alpha, smooth, wilder_alpha
 
 HELD_FIELDS = "ticker STRING, date TIMESTAMP_NTZ, close DOUBLE, entry_date TIMESTAMP_NTZ, stop DOUBLE, ended BOOLEAN"
 
@@ -59,3 +64,49 @@ def trailing_stop_trades(features: DataFrame, width: float = 3.0, layout: Layout
     )
     result = trades.withColumn("log_return", F.log(F.col("exit_close") / F.col("entry_close")))
     return result.select("ticker", "entry_date", "entry_close", "exit_date", "exit_close", "stop", "bars", "log_return")
+
+
+SWEEP_FIELDS = "ticker STRING, fast INT, slow INT, bars LONG, held_bars LONG, switches LONG, log_return DOUBLE"
+
+
+def hold_while_up(fast: list[int], slow: list[int]):
+    """A ``fold`` step that holds a ticker while its fast average is above the slow one, for all pairs at once.
+
+    Gives one row per pair and call, to be added up.  The state is that of each average, each pair's
+    last signal and the last close.
+    """
+    factors = [ema_alpha(n) for n in fast] + [wilder_alpha(n) for n in slow]
+    pairs = list(product(range(len(fast)), range(len(fast), len(factors))))
+
+    def step(rows: pa.RecordBatch, state: tuple | None) -> tuple[pa.RecordBatch, tuple]:
+        close = rows.column("close").to_numpy()
+        averages, last_up, last_close = state or ((UNSEEN,) * len(factors), None, math.nan)
+        starts = np.zeros(len(close), bool)
+        smoothed, averages = zip(*(smooth(close, a, starts, before) for a, before in zip(factors, averages)))
+        moves = np.log(close / np.concatenate([[last_close], close[:-1]]))
+        sums, ends = [], []
+        for k, (i, j) in enumerate(pairs):
+            up = smoothed[i] > smoothed[j]
+            before = np.concatenate([[up[0] if last_up is None else last_up[k]], up[:-1]])
+            held = before.copy()
+            held[0] &= last_up is not None
+            sums.append((len(close), int(held.sum()), int((up != before).sum()), float(moves[held].sum())))
+            ends.append(bool(up[-1]))
+        names = [(fast[i], slow[j - len(fast)]) for i, j in pairs]
+        ticker = pa.array([rows.column("ticker")[0].as_py()] * len(pairs), pa.string())
+        columns = [ticker, *(pa.array(c, pa.int32()) for c in zip(*names)), *(pa.array(c) for c in zip(*sums))]
+        fields = [field.split()[0] for field in SWEEP_FIELDS.split(", ")]
+        return pa.record_batch(columns, fields), (averages, tuple(ends), float(close[-1]))
+
+    return step
+
+
+def ma_cross_sweep(bars: DataFrame, fast: list[int], slow: list[int], layout: Layout | None = None) -> DataFrame:
+    """What holding each ticker in its up state would have earned, for every pair of EMA span and Wilder period.
+
+    A ticker is held from one bar to the next if its fast average is above its slow one on the first.
+    ``held_bars`` counts the bars reached so, ``log_return`` adds up their returns, and ``switches`` counts the
+    bars whose state differs from the one before.  No costs, no warm-up.
+    """
+    parts = fold(bars.select("ticker", "date", "close"), hold_while_up(fast, slow), SWEEP_FIELDS, layout)
+    return parts.groupBy("ticker", "fast", "slow").agg(*[F.sum(c).alias(c) for c in ("bars", "held_bars", "switches", "log_return")])

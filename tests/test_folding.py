@@ -11,7 +11,7 @@ import pytest
 
 from barlab.operators.folding import fold
 from barlab.operators.series import Layout
-from barlab.plans.backtest import trailing_stop_trades
+from barlab.plans.backtest import ma_cross_sweep, trailing_stop_trades
 
 CHUNKS = Layout(chunk_rows=60, halo_rows=20)
 
@@ -83,3 +83,22 @@ def test_trades_equal_those_of_a_loop(features, layout):
     assert len(expected) > 20 and any(r["exit_date"] is None for r in expected)
     for got, want in zip(found, expected, strict=True):
         assert got == want | {"log_return": want["log_return"] and pytest.approx(want["log_return"])}
+
+
+def average(values, a):
+    out = values[:1]
+    for value in values[1:]:
+        out.append(out[-1] + a * (value - out[-1]))
+    return out
+
+
+@pytest.mark.parametrize("layout", [None, CHUNKS])
+def test_a_sweep_equals_a_loop_per_pair(features, layout):
+    found = {(r.ticker, r.fast, r.slow): r for r in ma_cross_sweep(features, [3, 8], [20, 34], layout).collect()}
+    assert len(found) == 8
+    for (ticker, fast, slow), row in found.items():
+        close = [r[2] for r in rows() if r[0] == ticker]
+        up = [x > y for x, y in zip(average(close, 2 / (fast + 1)), average(close, 1 / slow))]
+        earned = math.fsum(math.log(y / x) for x, y, held in zip(close, close[1:], up) if held)
+        assert (row.bars, row.held_bars, row.switches) == (len(close), sum(up[:-1]), sum(x != y for x, y in zip(up, up[1:])))
+        assert row.log_return == pytest.approx(earned)
