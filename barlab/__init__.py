@@ -4,8 +4,8 @@ Cleans landed open/high/low/close/volume bars, computes per-ticker technical
 indicators without look-ahead, and loads them idempotently into a stored
 price table.  All functions take and return DataFrames.
 
-Functions of this package that run on executors (the smoothing kernel and the
-streaming state function) are shipped by value, so workers need no install of
+Functions of this package that run on executors (the smoothing kernel and
+step functions) are shipped by value, so workers need no install of
 the package.
 """
 
