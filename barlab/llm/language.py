@@ -24,8 +24,8 @@ _GRAMS_KEPT = 2_000_000
 
 
 def _lower_letters() -> np.ndarray:
-    """For each code point its lower-case form, or 0 where it is no letter."""
-    table = np.zeros(0x30000, np.uint64)
+    """For each code point its lower-case form, or 0 where it is no letter; none lies beyond the table."""
+    table = np.zeros(0x34000, np.uint64)
     for code in range(len(table)):
         char = chr(code)
         if char.isalpha():

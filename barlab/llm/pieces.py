@@ -1,14 +1,12 @@
-"""SentencePiece encoding and decoding with a weighted finite-state transducer.
+"""SentencePiece encoding and decoding.
 
-The transducer has three layers: the normaliser writes spaces as a visible mark,
-pieces read runs of characters, and bytes stand in for characters that no piece
-covers.  A vocabulary learned by merging pairs allows exactly one sequence of
-pieces for a text: the one in which no two neighbours would have merged otherwise.
-So a step from one piece to the next weighs 0 where merging their joined text
-gives back just these two, and infinity elsewhere.  The shortest path in the
-tropical semiring then is the encoding, and the only finite one.
+The normaliser writes spaces as a visible mark, pieces read runs of characters, and bytes
+stand in for characters that no piece covers.  A vocabulary learned by merging pairs allows
+exactly one sequence of pieces for a text: the one in which no two neighbours would have
+merged otherwise.  It is found by trying the longest piece first and going back where two
+neighbours would have merged.
 
-No piece reaches over a space into the next word, so paths are found per word and
+No piece reaches over a space into the next word, so encodings are found per word and
 remembered while a Python worker lives.
 """
 
@@ -88,7 +86,7 @@ def read_model(path: str) -> PieceModel:
     return PieceModel(*map(tuple, zip(*rows)), prefix)
 
 
-class Transducer(dict):
+class PieceSearch(dict):
     """Maps a word to the ids of its pieces, as the bytes of 32-bit numbers."""
 
     def __init__(self, model: PieceModel):
@@ -193,15 +191,15 @@ class Transducer(dict):
         return [text[1:] if self._prefix and text[:1] == " " else text for text in texts]
 
 
-_transducers: dict[PieceModel, Transducer] = {}
+_searches: dict[PieceModel, PieceSearch] = {}
 
 
-def _transducer(model: PieceModel) -> Transducer:
-    """The worker's own transducer, with what it remembers from earlier tasks."""
-    if model not in _transducers:
-        _transducers.clear()
-        _transducers[model] = Transducer(model)
-    return _transducers[model]
+def _search(model: PieceModel) -> PieceSearch:
+    """The worker's own search, with what it remembers from earlier tasks."""
+    if model not in _searches:
+        _searches.clear()
+        _searches[model] = PieceSearch(model)
+    return _searches[model]
 
 
 def _ids_array(found: list[bytes]) -> pa.ListArray:
@@ -218,13 +216,13 @@ def encode_pieces(docs: DataFrame, model: PieceModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(shared.value)
+        search = _search(shared.value)
         for whole in batches:
             for at in range(0, len(whole), 256):
                 batch = whole.slice(at, 256)
                 texts = batch.column("text").to_pylist()
-                ids = _ids_array([transducer.encode(text) for text in texts])
-                same = [back == (text or "") for back, text in zip(transducer.decode(ids), texts)]
+                ids = _ids_array([search.encode(text) for text in texts])
+                same = [back == (text or "") for back, text in zip(search.decode(ids), texts)]
                 yield pa.record_batch([batch.column("doc_id"), ids, pa.array(same, pa.bool_())], ["doc_id", "pieces", "round_trip"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -236,9 +234,9 @@ def decode_pieces(encoded: DataFrame, model: PieceModel) -> DataFrame:
     shared = encoded.sparkSession.sparkContext.broadcast(model)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = _transducer(shared.value)
+        search = _search(shared.value)
         for batch in batches:
-            texts = transducer.decode(batch.column("pieces"))
+            texts = search.decode(batch.column("pieces"))
             yield pa.record_batch([batch.column("doc_id"), pa.array(texts, pa.string())], ["doc_id", "text"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
