@@ -17,7 +17,6 @@ of copies costs about one comparison per copy, and no link between groups is los
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,11 +24,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.llm.tables import connected_components, shuffle_partitions, stored
+from barlab.llm.tables import COUNTERS, class_counts, connected_components, shuffle_partitions, stored
 from barlab.llm.text import mix, shingle_sets, text_slices
 
-COUNTERS = 1 << 20
-_COUNTER_BLOCKS = 256
 _FRAGMENT_BITS = 3
 _STAR_ROUNDS = 2
 _U = np.uint64
@@ -69,32 +66,12 @@ def shingle_frequencies(docs: DataFrame, words: int = 5) -> np.ndarray:
     The table has the same size for any input.  It only orders the shingles, so
     what shares a class costs time but never a link.
     """
-    width = COUNTERS // _COUNTER_BLOCKS
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(COUNTERS, np.int64)
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for _, data, offsets in text_slices(batches):
-            sets = list(shingle_sets(data, offsets, words))
-            total += np.bincount((np.concatenate(sets) & _U(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
-        if total.any():
-            parts = [zlib.compress(p.tobytes(), 1) for p in total.reshape(_COUNTER_BLOCKS, width)]
-            yield pa.record_batch([pa.array(range(_COUNTER_BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                totals[block] = totals.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
-        if totals:
-            parts = [t.astype(np.uint32).tobytes() for t in totals.values()]
-            yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
+            yield np.concatenate(list(shingle_sets(data, offsets, words)))
 
-    schema = "block int, counts binary"
-    summed = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
-    table = np.zeros((_COUNTER_BLOCKS, width), np.uint32)
-    for block, counts in summed.collect():
-        table[block] = np.frombuffer(counts, np.uint32)
-    return table.ravel()
+    return class_counts(docs.select("text"), shingles)
 
 
 def document_nodes(docs: DataFrame, words: int = 5) -> DataFrame:
@@ -195,7 +172,7 @@ def _shared_starts(docs: DataFrame, percent: int, words: int) -> DataFrame:
             yield pa.record_batch(found, ["shingle", "node", "n", "place"])
 
     packed = docs.select("text").mapInArrow(starts, "range int, keys binary, places binary, nodes binary, sizes binary, runs binary")
-    return packed.repartition(ranges, "range").mapInArrow(shared, "shingle long, node long, n int, place int")
+    return packed.repartitionById(ranges, "range").mapInArrow(shared, "shingle long, node long, n int, place int")
 
 
 def _next_pairs(members: DataFrame, groups: DataFrame | None, turn: int, percent: int) -> DataFrame:

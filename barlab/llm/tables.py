@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.session import run_folder
 
+COUNTERS = 1 << 20
+_COUNTER_BLOCKS = 256
+
 
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Writes a frame once under the shared checkpoint folder and reads it back.
@@ -22,6 +30,39 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def class_counts(frame: DataFrame, fingerprints: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many of the fingerprints made from a frame fall into each of a fixed number of hash classes.
+
+    The table has the same size for any input, so it can order fingerprints by how rare
+    they are, but not tell apart those that share a class.
+    """
+    width = COUNTERS // _COUNTER_BLOCKS
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for found in fingerprints(batches):
+            total += np.bincount((found & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+        if total.any():
+            parts = [zlib.compress(p.tobytes(), 1) for p in total.reshape(_COUNTER_BLOCKS, width)]
+            yield pa.record_batch([pa.array(range(_COUNTER_BLOCKS), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                totals[block] = totals.get(block, 0) + np.frombuffer(zlib.decompress(counts), np.int64)
+        if totals:
+            parts = [np.minimum(t, 2**32 - 1).astype(np.uint32).tobytes() for t in totals.values()]
+            yield pa.record_batch([pa.array(list(totals), pa.int32()), pa.array(parts, pa.binary())], ["block", "counts"])
+
+    schema = "block int, counts binary"
+    summed = frame.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema)
+    table = np.zeros((_COUNTER_BLOCKS, width), np.uint32)
+    for block, counts in summed.collect():
+        table[block] = np.frombuffer(counts, np.uint32)
+    return table.ravel()
+
+
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """The smallest node that each linked node reaches: ``node, component``.
 
