@@ -136,10 +136,8 @@ def mix_report(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repea
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_repeats: int = 3) -> DataFrame:
     """The mixed documents, with the columns of the input; a document taken twice is there twice."""
-    sizes = docs.select("source", word_count().alias("size"), _queue_key().alias("key"))
-    plan = mix_plan(stored(sizes, "mix-sizes"), weights, most_repeats).select(
-        F.struct("source", "rounds", "last_key").alias("_plan")
-    )
-    rows = docs.withColumn("_key", _queue_key()).join(plan, F.col("source").eqNullSafe(F.col("_plan.source")))
-    copies = F.when(word_count() > 0, _copies("_key", "_plan.rounds", "_plan.last_key")).otherwise(0)
-    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies))).select(*[docs[c] for c in docs.columns])
+    keys = ["source", word_count().alias("size"), _queue_key().alias("key")]
+    plan = mix_plan(stored(docs.select(*keys), "mix-sizes"), weights, most_repeats).select(F.struct("source", "rounds", "last_key").alias("plan"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *keys).join(plan, F.col("source").eqNullSafe(F.col("plan.source")))
+    copies = F.when(F.col("size") > 0, _copies("key", "plan.rounds", "plan.last_key")).otherwise(0)
+    return rows.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")

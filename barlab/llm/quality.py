@@ -73,16 +73,18 @@ def _statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def document_statistics(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the statistics of each whole text."""
+    """``doc_id``, the statistics of each whole text, and ``text_hash``, its ``xxhash64``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_slices(batches):
             values = pa.array(_statistics(data, offsets).ravel())
             ends = pa.array(np.arange(0, len(values) + 1, STATISTICS, dtype=np.int32))
-            yield pa.record_batch([part.column("doc_id"), pa.ListArray.from_arrays(ends, values)], ["doc_id", "statistics"])
+            columns = [part.column("doc_id"), pa.ListArray.from_arrays(ends, values), part.column("text_hash")]
+            yield pa.record_batch(columns, ["doc_id", "statistics", "text_hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {kind}, statistics array<double>")
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    return texts.mapInArrow(rows, f"doc_id {kind}, statistics array<double>, text_hash long")
 
 
 @dataclass
@@ -149,11 +151,12 @@ def fit_quality(labelled: DataFrame, most: int = MOST_LABELLED, seed: int = 11)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Scores every document: ``doc_id, held_out, score, predicted``.
+    """Scores every document: ``doc_id, held_out, score, predicted, text_hash``.
 
     The model learns only from labels of documents outside the held-out fold.
     Null and empty texts get the score of an empty text; repeated labels of
-    a document count once, by their largest value.
+    a document count once, by their largest value.  ``text_hash`` is the text's
+    ``xxhash64`` and tells rows with one id apart.
     """
     statistics = stored(document_statistics(docs), "quality-statistics")
     held_out = fold(3) == 1
@@ -162,8 +165,8 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([batch.column(0), pa.array(model.score(_matrix(batch.column(1))))], ["doc_id", "score"])
+            yield pa.record_batch([batch.column(0), pa.array(model.score(_matrix(batch.column(1)))), batch.column(2)], ["doc_id", "score", "text_hash"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = statistics.mapInArrow(scores, f"doc_id {kind}, score double")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    scored = statistics.mapInArrow(scores, f"doc_id {kind}, score double, text_hash long")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "text_hash")

@@ -286,6 +286,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80, words: int = 5) ->
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """The documents without near-duplicates: of each group, the one with the smallest ``doc_id`` stays."""
-    dropped = near_duplicate_groups(docs, percent, words).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without near-duplicates: of each group, the one with the smallest ``doc_id`` stays.
+
+    Rows are told apart by id and text, so different texts that share an id are judged
+    each on its own.  A row without an id stays only if its group has no other, and of
+    equal rows one stays.  Rows without words are in no group and all stay.
+    """
+    key = F.xxhash64("doc_id", "text").alias("key")
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), percent, words).where("n_shingles > 0")
+    groups = groups.groupBy(F.col("doc_id").alias("key"), "component_id").agg(F.count("*").alias("copies"))
+    members = stored(groups.join(docs.select(key, "doc_id").distinct(), "key"), "shingle-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key"))["key"].alias("first"))
+    judged = stored(members.join(first, "component_id").select("key", (F.col("key") == F.col("first")).alias("stays"), "copies"), "shingle-judged")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key)
+    single = rows.join(judged.where("not stays or copies > 1").select("key"), "key", "left_anti")
+    repeated = rows.join(judged.where("stays and copies > 1").select("key"), "key", "left_semi").dropDuplicates(["key"])
+    return single.select("row.*").union(repeated.select("row.*"))
