@@ -16,10 +16,14 @@ from barlab.llm.tables import stored
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts; it learns from the labelled ones."""
+    """Documents that the quality classifier accepts; it learns from the labelled ones.
+
+    Texts that share an id, or have none, are judged each on its own.
+    """
     scores = quality.score_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    rejected = scores.where("predicted = 0").select(F.struct("doc_id", "text_hash").alias("rejected")).distinct()
+    same = docs["doc_id"].eqNullSafe(F.col("rejected.doc_id")) & (F.xxhash64(docs["text"]) == F.col("rejected.text_hash"))
+    return docs.join(rejected, same, "left_anti")
 
 
 def drop_known_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
