@@ -14,7 +14,8 @@ the same place in the line.  A stock sentence that many lines share comes last i
 order and seldom counts.  Lines of few words meet by substrings instead, chosen so that
 any stretch that so few edits must leave whole holds one.
 
-Pairs found are verified with a banded edit distance.  Every line is compared with the
+Pairs whose characters differ too much to be close are left out, the others verified
+with a banded edit distance.  Every line is compared with the
 earliest that shares a key first, and only lines that this leaves open with the others,
 so a large group of near copies costs about one comparison per copy.
 """
@@ -188,6 +189,24 @@ def _long_members(lines: DataFrame, chars_per_edit: int) -> DataFrame:
     return members.distinct().withColumn("segment", F.lit(True))
 
 
+def _with_letters(lines: DataFrame) -> DataFrame:
+    """``h, line, letters``: for each of 64 classes of characters, whether the line has an odd number of them.
+
+    An edit changes at most two of these bits.
+    """
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, data, offsets in text_slices(batches, "line"):
+            # the last byte of a character tells most about it
+            last = np.flatnonzero(np.append((data[1:] & 0xC0) != 0x80, True))
+            line = np.searchsorted(offsets, last, "right") - 1
+            odd = np.bincount(line * 64 + (data[last] & 63), minlength=64 * len(part)) & 1
+            letters = np.packbits(odd.astype(np.uint8).reshape(-1, 64), axis=1).view(np.int64).ravel()
+            yield pa.record_batch([part.column("h"), part.column("line"), pa.array(letters)], ["h", "line", "letters"])
+
+    return lines.select("h", "line").mapInArrow(add, "h long, line string, letters long")
+
+
 def _few(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
 
@@ -209,18 +228,19 @@ def lines_close_to_earlier(lines: DataFrame, firsts: DataFrame, most_edits: int,
     # a line just long enough can be close to one that is not
     long, length = (most_edits + 1) * chars_per_edit, F.length("line")
     short = _short_members(lines.where(length < long + most_edits), most_edits)
-    members = short.unionByName(_long_members(lines.where(length >= long), chars_per_edit))
-    members = stored(members.join(firsts.select("h", "first"), "h"), "line-members")
-    wanted = stored(members.select("h").distinct(), "line-wanted")
-    texts = stored(lines.select("h", "line").join(_few(wanted), "h").dropDuplicates(["h"]), "line-texts")
+    shared = stored(short.unionByName(_long_members(lines.where(length >= long), chars_per_edit)), "line-keys")
+    wanted = stored(shared.select("h").distinct(), "line-wanted")
+    texts = stored(_with_letters(lines.select("h", "line").join(_few(wanted), "h").dropDuplicates(["h"])), "line-texts")
+    members = stored(shared.join(texts.select("h", "letters").join(firsts.select("h", "first"), "h"), "h"), "line-members")
 
-    earliest = members.groupBy("key").agg(F.min(F.struct("first", "h", "length", "place")).alias("e"))
-    earliest = earliest.select("key", F.col("e.h").alias("before"), F.col("e.length").alias("length_before"), F.col("e.place").alias("place_before"))
+    earliest = members.groupBy("key").agg(F.min(F.struct("first", "h", "length", "place", "letters")).alias("e"))
+    earliest = earliest.select("key", F.col("e.h").alias("before"), *[F.col(f"e.{c}").alias(f"{c}_before") for c in ("length", "place", "letters")])
     most = edits(F.least("length", "length_before"))
     near = (F.abs(F.col("length") - F.col("length_before")) <= most) & (F.abs(F.col("place") - F.col("place_before")) <= most)
+    near &= F.bit_count(F.col("letters").bitwiseXOR(F.col("letters_before"))) <= 2 * most
     found = stored(verified(members.join(earliest, "key").where(near & (F.col("h") != F.col("before"))).select("h", "before")), "line-close")
     rest = members.join(found, "h", "left_anti").join(earliest.select("key", F.col("before").alias("seen")), "key")
-    others = members.select("key", *[F.col(c).alias(f"{c}_before") for c in ("first", "length", "place", "segment")], F.col("h").alias("before"))
+    others = members.select("key", *[F.col(c).alias(f"{c}_before") for c in ("first", "length", "place", "letters", "segment")], F.col("h").alias("before"))
     open_pairs = rest.join(others, "key").where(near & F.expr("first_before < first and before != seen and (segment or segment_before)"))
     return found.union(verified(open_pairs.select("h", "before")))
 
