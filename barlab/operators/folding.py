@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barlab.operators.series import CHUNK, HALO, LONG, OPENS, Layout, series_layout
+from barlab.operators.series import CHUNK, HALO, OPENS, Layout, series_parts
 from barlab.operators.smoothing import EDGE_FIELDS, SEED, _edge_row, _in_order, _pieces, _with_seeds
 from barlab.session import staged
 
@@ -81,8 +81,9 @@ def fold(bars: DataFrame, step: Step, fields: str, layout: Layout | None = None)
     It must not depend on how rows are cut into calls.  ``step`` returns rows with the given
     ``fields``, any number of them, and the new state.  ``bars`` must be unique on ``(ticker, date)``.
     """
-    laid = series_layout(bars, layout)
-    chunked = OPENS in laid.columns
-    if chunked:
-        laid = _with_seeds(laid, _seeds(laid.where(LONG), step), "left")
-    return _in_order(laid).mapInArrow(_rows(step, chunked), fields)
+    short, *long = series_parts(bars, layout)
+    folded = _in_order(short).mapInArrow(_rows(step, False), fields)
+    for laid in long:
+        seeded = _with_seeds(laid, _seeds(laid, step), "left")
+        folded = folded.unionByName(_in_order(seeded).mapInArrow(_rows(step, True), fields))
+    return folded

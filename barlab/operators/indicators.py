@@ -4,7 +4,7 @@ Each value uses only its ticker's rows up to its own, in date order.  Rows,
 not calendar days, count.  The work runs in three steps over the chunked
 series layout (see ``barlab.operators.series``):
 
-1. ``series_layout`` numbers each ticker's rows (``_rn``) and chunks long
+1. ``series_parts`` numbers each ticker's rows (``_rn``) and chunks long
    tickers;
 2. Spark windows over ``(ticker, _chunk)`` compute lags, trailing frames and
    the inputs of the recursive smoothers, all JVM-side;
@@ -19,6 +19,7 @@ without a second shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from barlab.operators.series import (
     Layout,
     drop_halo,
     lag,
-    series_layout,
+    series_parts,
     trailing,
 )
 from barlab.operators.smoothing import STATE, KernelSpec, apply_kernel, ema_alpha, wilder_alpha
@@ -170,8 +171,11 @@ def series_indicators(
     ``laid_out_indicators`` can go on later; each ticker's last row has one.
     """
     keep = list(keep or BAR_COLUMNS)
-    laid = series_layout(bars.select(*dict.fromkeys([*KEY, *keep, *BAR_COLUMNS])), layout)
-    return laid_out_indicators(laid, outputs, start_row=start_row, periods=periods, keep=keep, states=states)
+    parts = series_parts(bars.select(*dict.fromkeys([*KEY, *keep, *BAR_COLUMNS])), layout)
+    return reduce(
+        DataFrame.unionByName,
+        [laid_out_indicators(p, outputs, start_row=start_row, periods=periods, keep=keep, states=states) for p in parts],
+    )
 
 
 def laid_out_indicators(

@@ -18,7 +18,9 @@ dropped from the output.  Each row also gets its global 1-based position
 
 Chunks are built from whole calendar days.  The chunk plan needs per-day
 counts of long tickers only; short tickers (the usual case) take chunk 0 with
-no halo and no join at all.
+no halo and no join at all.  ``series_parts`` keeps the two kinds apart: the bars
+of long tickers, which several steps read, are written once, and those steps
+never touch the rest.
 """
 
 from __future__ import annotations
@@ -29,13 +31,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from barlab.session import staged
+
 SERIES_KEY = "ticker"
 SERIES_ORDER = "date"
 CHUNK = "_chunk"
 HALO = "_halo"
 RN = "_rn"
 BASE = "_base"
-LONG = "_long"
 OPENS = "_opens"
 
 # About one million rows per chunk: a few seconds of work for one task.
@@ -51,8 +54,8 @@ class Layout:
     """Chunk and halo lengths, and optionally a cheaper frame to count tickers in.
 
     ``counted`` has a ``ticker`` column and at least as many rows of each ticker
-    as the bars, such as the feed they were cleaned from.  If no ticker is long
-    there, the bars themselves need no count.
+    as the bars, such as the feed they were cleaned from.  Only tickers that are long
+    there are counted in the bars themselves.
     """
 
     chunk_rows: int = DEFAULT_CHUNK_ROWS
@@ -71,14 +74,10 @@ def series_window(*order: str) -> Window:
     return Window.partitionBy(SERIES_KEY, CHUNK).orderBy(*(order or (SERIES_ORDER,)))
 
 
-def _chunk_plan(bars: DataFrame, layout: Layout, long_tickers: DataFrame) -> DataFrame:
-    """Per (ticker, day) of long tickers: chunk, halo membership and row offsets."""
+def _chunk_plan(bars: DataFrame, layout: Layout) -> DataFrame:
+    """Per (ticker, day): chunk, halo membership and row offsets."""
     day = F.to_date(SERIES_ORDER)
-    days = (
-        bars.join(long_tickers, SERIES_KEY, "left_semi")
-        .groupBy(SERIES_KEY, day.alias("_day"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
+    days = bars.groupBy(SERIES_KEY, day.alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
     # Days per ticker are bounded by the calendar, so these windows stay small.
     by_day = Window.partitionBy(SERIES_KEY).orderBy("_day")
     before = F.coalesce(
@@ -119,60 +118,64 @@ def _chunk_plan(bars: DataFrame, layout: Layout, long_tickers: DataFrame) -> Dat
     return days.select(SERIES_KEY, "_day", CHUNK, BASE, "_is_src", "_next_chunk", "_halo_base")
 
 
-def _longer_than(rows: int, bars: DataFrame) -> DataFrame:
-    return bars.groupBy(SERIES_KEY).count().where(F.col("count") > rows).select(SERIES_KEY)
+def _longer_than(rows: int, bars: DataFrame) -> list[str]:
+    """Tickers with more rows; there is at most one for that many rows of input."""
+    counts = bars.where(F.col(SERIES_KEY).isNotNull()).groupBy(SERIES_KEY).count()
+    return [r[SERIES_KEY] for r in counts.where(F.col("count") > rows).collect()]
 
 
-def series_layout(bars: DataFrame, layout: Layout | None = None) -> DataFrame:
-    """Adds ``_chunk``, ``_halo`` and ``_rn`` (position within the ticker).
+def _numbered(laid: DataFrame) -> DataFrame:
+    return laid.withColumn(RN, (F.col(BASE) + F.row_number().over(series_window())).cast(T.LongType())).drop(BASE)
 
-    Where a ticker is longer than a chunk, also ``_long`` (the row's ticker is)
-    and ``_opens`` (first own row after a chunk's halo).
 
-    Rows of chunks after the first are preceded, within their chunk, by halo
-    copies of the previous chunk's last rows.  ``bars`` must be unique on
-    ``(ticker, date)``.  Runs one small job to find tickers longer than a chunk.
+def _short_series(bars: DataFrame) -> DataFrame:
+    start = F.lit(0).cast(T.LongType())
+    return _numbered(bars.withColumns({CHUNK: start, BASE: start, HALO: F.lit(False)}))
+
+
+def _long_series(bars: DataFrame, layout: Layout) -> DataFrame:
+    plan = staged(_chunk_plan(bars, layout), "chunk-plan")
+    joined = bars.withColumn("_day", F.to_date(SERIES_ORDER)).join(plan, [SERIES_KEY, "_day"])
+    own = F.struct(F.col(CHUNK), F.col(BASE), F.lit(False).alias(HALO))
+    halo = F.when(
+        F.col("_is_src"),
+        F.struct(F.col("_next_chunk").alias(CHUNK), F.col("_halo_base").alias(BASE), F.lit(True).alias(HALO)),
+    )
+    targets = F.filter(F.array(own, halo), lambda t: t.isNotNull())
+    laid = joined.withColumn("_t", F.explode(targets)).select(
+        *bars.columns, *[F.col(f"_t.{c}").alias(c) for c in (CHUNK, BASE, HALO)]
+    )
+    return _numbered(laid.withColumn(OPENS, ~F.col(HALO) & F.lag(HALO, 1, False).over(series_window())))
+
+
+def series_parts(bars: DataFrame, layout: Layout | None = None) -> list[DataFrame]:
+    """The bars of short tickers and, if there are any, those of long ones, each laid out.
+
+    Adds ``_chunk``, ``_halo`` and ``_rn`` (position within the ticker), to long tickers
+    also ``_opens`` (first own row after a chunk's halo).  Rows of chunks after the first
+    are preceded, within their chunk, by halo copies of the previous chunk's last rows.
+    ``bars`` must be unique on ``(ticker, date)``.  Runs one small job to find tickers
+    longer than a chunk; only their bars are written and counted by day.
     """
     layout = layout or Layout()
-    long_tickers = _longer_than(layout.chunk_rows, bars if layout.counted is None else layout.counted)
-    any_long = not long_tickers.isEmpty()
-    if any_long and layout.counted is not None:
-        long_tickers = _longer_than(layout.chunk_rows, bars)
-        any_long = not long_tickers.isEmpty()
-
-    if not any_long:
-        laid = bars.withColumns(
-            {CHUNK: F.lit(0).cast(T.LongType()), BASE: F.lit(0).cast(T.LongType()), HALO: F.lit(False)}
-        )
-    else:
-        plan = _chunk_plan(bars, layout, long_tickers)
-        joined = bars.withColumn("_day", F.to_date(SERIES_ORDER)).join(plan, [SERIES_KEY, "_day"], "left")
-        own = F.struct(
-            F.coalesce(F.col(CHUNK), F.lit(0).cast(T.LongType())).alias(CHUNK),
-            F.coalesce(F.col(BASE), F.lit(0).cast(T.LongType())).alias(BASE),
-            F.lit(False).alias(HALO),
-        )
-        halo = F.when(
-            F.coalesce(F.col("_is_src"), F.lit(False)),
-            F.struct(
-                F.col("_next_chunk").alias(CHUNK), F.col("_halo_base").alias(BASE), F.lit(True).alias(HALO)
-            ),
-        )
-        targets = F.filter(F.array(own, halo), lambda t: t.isNotNull())
-        laid = joined.withColumn("_t", F.explode(targets)).select(
-            *bars.columns,
-            F.col(CHUNK).isNotNull().alias(LONG),
-            F.col(f"_t.{CHUNK}").alias(CHUNK),
-            F.col(f"_t.{BASE}").alias(BASE),
-            F.col(f"_t.{HALO}").alias(HALO),
-        )
-        laid = laid.withColumn(OPENS, ~F.col(HALO) & F.lag(HALO, 1, False).over(series_window()))
-    return laid.withColumn(RN, (F.col(BASE) + F.row_number().over(series_window())).cast(T.LongType())).drop(BASE)
+    counted = bars if layout.counted is None else layout.counted
+    long_tickers = _longer_than(layout.chunk_rows, counted)
+    if not long_tickers:
+        return [_short_series(bars)]
+    # Spark carries a list of values, unlike a join, through the steps that made the bars down to their scan.
+    is_long = F.coalesce(F.col(SERIES_KEY).isin(long_tickers), F.lit(False))
+    return [_short_series(bars.where(~is_long)), _long_series(staged(bars.where(is_long), "long-series"), layout)]
+
+
+def series_layout(bars: DataFrame, layout: Layout | None = None) -> DataFrame:
+    """All parts of ``series_parts`` in one frame."""
+    short, *long = series_parts(bars, layout)
+    return short.unionByName(long[0].drop(OPENS)) if long else short
 
 
 def drop_halo(df: DataFrame) -> DataFrame:
     """Removes halo rows and the layout columns."""
-    return df.where(~F.col(HALO)).drop(CHUNK, HALO, LONG, OPENS)
+    return df.where(~F.col(HALO)).drop(CHUNK, HALO, OPENS)
 
 
 def lag(c: str | Column, n: int = 1) -> Column:

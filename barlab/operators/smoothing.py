@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barlab.operators.series import LONG, OPENS
+from barlab.operators.series import OPENS
 from barlab.session import staged
 
 SEED = "_seed"
@@ -310,7 +310,7 @@ def apply_kernel(
     seeded = OPENS in df.columns
     rows = df.select(*dict.fromkeys(["ticker", "_chunk", "date", *([OPENS] if seeded else []), *passthrough, *spec.inputs()]))
     if seeded:
-        rows = _with_seeds(rows, chunk_seeds(df.where(LONG), spec) if seeds is None else seeds, "left")
+        rows = _with_seeds(rows, chunk_seeds(df, spec) if seeds is None else seeds, "left")
     fields = [df.schema[c] for c in passthrough] + spec.output_fields()
     fields += [T.StructField(STATE, T.BinaryType())] if states else []
     return _in_order(rows).mapInArrow(make_kernel(spec, passthrough, seeded, states), T.StructType(fields))
