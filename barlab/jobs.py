@@ -257,7 +257,8 @@ def weekly_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def signal_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return analysis.signal_performance(features(spark, folder), layout=feed_layout(spark, folder))
+    rows = staged(features(spark, folder).select(*KEY, "close", "ma_cross", "mean_reversion"), "features")
+    return analysis.signal_performance(rows)
 
 
 def ma_cross_sweep(spark: SparkSession, folder: str) -> DataFrame:

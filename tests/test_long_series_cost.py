@@ -4,9 +4,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from barlab import jobs
 from barlab.operators.series import Layout, series_parts
 from barlab.plans.features import all_features
 from barlab.schema import BAR_SCHEMA
+from tests.feeds import landed_feed
 
 
 def test_steps_that_only_long_tickers_need_leave_the_others_alone(spark):
@@ -29,3 +31,11 @@ def test_steps_that_only_long_tickers_need_leave_the_others_alone(spark):
     features = all_features(slow, layout=layout)
     assert features.where(F.col("ticker") == "SHORT").count() == 36
     assert seen.value <= 2 * 50
+
+
+def test_signal_performance_looks_along_stored_feature_rows(spark, tmp_path):
+    landed_feed(spark).write.parquet(f"{tmp_path}/landed_bars.parquet")
+    result = jobs.signal_performance(spark, str(tmp_path))
+    assert "MapInArrow" not in result._jdf.queryExecution().toString()
+    bars = {signal: sum(r.bars for r in result.collect() if r.signal == signal) for signal in ("ma_cross", "mean_reversion")}
+    assert bars["ma_cross"] == bars["mean_reversion"] > 0
