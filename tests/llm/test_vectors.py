@@ -3,7 +3,8 @@
 import numpy as np
 from pyspark.sql import functions as F
 
-from barlab.llm.vector_groups import near_vector_groups
+from barlab.llm import vector_groups
+from barlab.llm.vector_groups import Cells, near_vector_groups
 from barlab.llm.vector_search import nearest_vectors
 
 rng = np.random.default_rng(1)
@@ -29,6 +30,25 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i in range(2000, 2005)) and not found[None].kept
 
 
+def test_groups_cut_by_many_cells_stay_whole(spark, monkeypatch):
+    monkeypatch.setattr(vector_groups, "CELL", 60)
+    monkeypatch.setattr(vector_groups, "MOST_PER_SHARD", 50)
+    test_groups_equal_those_of_all_pairs(spark)
+
+
+def test_a_vector_searches_few_shards_and_one_end_of_each_link_the_other():
+    x = rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y = x + rng.normal(size=x.shape) * 0.31 / 8
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    cells = Cells(x[:100], 0.95)
+    ids = np.arange(len(x))
+    searched = [set(zip(*(a.tolist() for a in cells.near(z)))) for z in (x, y)]
+    assert sum(map(len, searched)) < 0.1 * 2 * len(x) * 100
+    met = [(i, a) in searched[1] or (i, b) in searched[0] for i, a, b in zip(ids.tolist(), cells.shard(x, ids).tolist(), cells.shard(y, ids).tolist())]
+    assert np.mean(met) >= 0.998
+
+
 def test_search_finds_most_true_neighbours(spark):
     found = nearest_vectors(embeddings(spark, [*enumerate(GOOD.tolist()), *ODD]), F.col("vec_id") % 10 == 0).collect()
     hits = 0
