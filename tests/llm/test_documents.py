@@ -150,6 +150,18 @@ def test_classifiers_on_held_out_texts(spark, documents):
         assert all(0 <= r.score <= 1 for r in found.values()) and len(found) == 1502
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, documents, monkeypatch):
+    """``badword`` stands for an insult; the texts fill several parts, which are trained side by side."""
+    monkeypatch.setattr(toxicity, "PART_CHARS", 30_000)
+    monkeypatch.setattr(toxicity, "_STEPS", 1_000)
+    docs = documents([(i, prose(10) + (" badword " if i % 4 == 1 else " ") + prose(10)) for i in range(900)])
+    labelled = docs.selectExpr("doc_id", "text", "lang", "int(doc_id % 4 = 1) as label")
+    parts = toxicity._packed(labelled, ["en"]).collect()
+    assert len(parts) > 2 and sum(len(r.sizes) // 4 for r in parts) == 900
+    found = toxicity.score_toxicity(docs, labelled.selectExpr("doc_id", "label as toxic")).where("held_out").collect()
+    assert sum(r.predicted == (r.doc_id % 4 == 1) for r in found) >= 0.95 * len(found) > 0
+
+
 def test_empty_tables(documents, spark):
     none = documents([])
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
