@@ -71,6 +71,16 @@ def text_full_load(text: DataFrame, table: PriceTable) -> DataFrame:
     return load_bars(clean_text_bars(text), table)
 
 
+def written_tickers(rows: DataFrame, folder: str) -> DataFrame:
+    """The distinct tickers of ``rows``, written to ``folder`` and read back.
+
+    Spark then knows how few they are before it joins bars with them, and leaves the bars
+    where they are.  Dealt by ticker, all bars of a long one would meet in one task.
+    """
+    rows.select("ticker").distinct().write.parquet(folder)
+    return rows.sparkSession.read.schema("ticker STRING").parquet(folder)
+
+
 def incremental_refresh(
     landed: DataFrame, table: PriceTable, as_of: str | dt.date, months: int = 1
 ) -> DataFrame:
@@ -83,13 +93,13 @@ def incremental_refresh(
     """
     start, end = lookback_range(as_of, months)
     history = landed.where(F.col("date") < end)
-    landed_lately = history.where(F.col("date") >= start).select("ticker").distinct()
-    clean = clean_bars(history.join(landed_lately, "ticker", "left_semi"))
     spark = landed.sparkSession
     with work_folder(spark, "refresh-candidates") as folder:
-        clean.write.parquet(folder)
-        clean = spark.read.schema(clean.schema).parquet(folder)
-        affected = clean.where(F.col("date") >= start).select("ticker").distinct()
+        landed_lately = written_tickers(history.where(F.col("date") >= start), f"{folder}/landed-lately")
+        clean = clean_bars(history.join(landed_lately, "ticker", "left_semi"))
+        clean.write.parquet(f"{folder}/bars")
+        clean = spark.read.schema(clean.schema).parquet(f"{folder}/bars")
+        affected = written_tickers(clean.where(F.col("date") >= start), f"{folder}/affected")
         return load_features(all_features(clean.join(affected, "ticker", "left_semi")), table)
 
 
@@ -100,13 +110,12 @@ def rebuild_restated_tickers(landed: DataFrame, table: PriceTable) -> DataFrame:
     for all tickers or, if one row breaks a constraint, for none.
     """
     spark = landed.sparkSession
-    stored_tickers = table.read().select("ticker").distinct()
-    clean = clean_bars(landed.join(stored_tickers, "ticker", "left_semi"))
     with work_folder(spark, "rebuild") as folder:
+        stored_tickers = written_tickers(table.read(), f"{folder}/stored-tickers")
+        clean = clean_bars(landed.join(stored_tickers, "ticker", "left_semi"))
         clean.write.parquet(f"{folder}/bars")
         clean = spark.read.schema(clean.schema).parquet(f"{folder}/bars")
-        restated_keys(clean, table.read()).select("ticker").distinct().write.parquet(f"{folder}/tickers")
-        restated = spark.read.schema("ticker STRING").parquet(f"{folder}/tickers")
+        restated = written_tickers(restated_keys(clean, table.read()), f"{folder}/restated-tickers")
         batch = second_clean(all_features(clean.join(restated, "ticker", "left_semi")))
         table.replace_tickers(restated, batch)
     return table.read()

@@ -53,6 +53,27 @@ def test_an_incremental_refresh_adds_only_what_is_missing(spark):
     assert loads.incremental_refresh(feed, table, "2024-02-15", 1).count() == 0
 
 
+@pytest.mark.parametrize("load", [loads.rebuild_restated_tickers, lambda feed, table: loads.incremental_refresh(feed, table, "2024-02-15", 1)])
+def test_bars_are_not_dealt_by_ticker_to_pick_a_few_tickers(spark, monkeypatch, load):
+    """The tables are too large to broadcast here, the lists of their tickers are not."""
+    feed, table = staged(landed_feed(spark, days=45), "feed"), new_table(spark)
+    loads.feed_full_load(feed.where("batch_id < 300"), table)
+    plans = []
+
+    def clean(landed):
+        plans.append(landed._jdf.queryExecution().executedPlan().toString())
+        return clean_bars(landed)
+
+    monkeypatch.setattr(loads, "clean_bars", clean)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "800b")
+    try:
+        load(feed, table)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(plans) == 1 and "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
 @pytest.mark.parametrize("volume, stored", [(100.0, 24), (0.0, None)])
 def test_a_staged_build_stores_all_or_nothing(spark, volume, stored):
     """Without any volume there is no VWAP, which the stored table doesn't take."""
