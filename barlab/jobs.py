@@ -73,8 +73,7 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_layout(spark: SparkSession, folder: str) -> Layout:
-    """Looks for long tickers in the landed feed, so the bars are cleaned only once."""
-    return Layout(counted=landed(spark, folder).select("ticker"))
+    return feat.feed_layout(landed(spark, folder))
 
 
 def features(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,7 +252,7 @@ def volume_spike_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_features(spark: SparkSession, folder: str) -> DataFrame:
-    return feat.all_features(analysis.weekly_bars(cleaned(spark, folder)), layout=feed_layout(spark, folder))
+    return feat.all_features(analysis.weekly_bars(cleaned(spark, folder)), layout=Layout(counted=landed(spark, folder).select("ticker")))
 
 
 def signal_performance(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,15 +103,18 @@ def first_arrivals(landed: DataFrame) -> DataFrame:
     return dedup_keep_first(drop_incomplete(landed).select("seq", *others, *BAR_COLUMNS))
 
 
-def clean_bars(landed: DataFrame) -> DataFrame:
+def clean_bars(landed: DataFrame, *, by_ticker: bool = False) -> DataFrame:
     """Cleaned long bars: ``ticker, date, open, high, low, close, volume``.
 
     (1) drop rows with a missing value in any column, (2) keep each key's first
     complete arrival, (3) keep it only if it is a valid bar.  A key whose first
     complete row is invalid disappears even if a later row would pass.
+
+    With ``by_ticker``, all rows of a ticker are sent to one task first.  Steps along
+    its series then find them in place, but a long ticker would burden that task.
     """
-    complete = drop_incomplete(landed)
-    first = dedup_keep_first(complete.select("seq", *BAR_COLUMNS))
+    complete = drop_incomplete(landed).select("seq", *BAR_COLUMNS)
+    first = dedup_keep_first(complete.repartition("ticker") if by_ticker else complete)
     return valid_bars(first).select(*BAR_COLUMNS)
 
 

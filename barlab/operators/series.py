@@ -51,16 +51,19 @@ DEFAULT_HALO_ROWS = 6000
 
 @dataclass(frozen=True)
 class Layout:
-    """Chunk and halo lengths, and optionally a cheaper frame to count tickers in.
+    """Chunk and halo lengths, and optionally cheaper frames for parts of the work.
 
     ``counted`` has a ``ticker`` column and at least as many rows of each ticker
     as the bars, such as the feed they were cleaned from.  Only tickers that are long
-    there are counted in the bars themselves.
+    there are counted in the bars themselves.  ``by_ticker`` gives the same bars as the
+    job's own, with all rows of a ticker in one task.  Short tickers are taken from it, so
+    that their rows are not sent to other tasks a second time.
     """
 
     chunk_rows: int = DEFAULT_CHUNK_ROWS
     halo_rows: int = DEFAULT_HALO_ROWS
     counted: DataFrame | None = None
+    by_ticker: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.halo_rows < 20:
@@ -148,6 +151,21 @@ def _long_series(bars: DataFrame, layout: Layout) -> DataFrame:
     return _numbered(laid.withColumn(OPENS, ~F.col(HALO) & F.lag(HALO, 1, False).over(series_window())))
 
 
+def bars_by_length(bars: DataFrame, layout: Layout) -> list[DataFrame]:
+    """The bars of short tickers and, if there are any, those of long ones.
+
+    Jobs that read the bars beside their series take them from here too, as Spark then
+    sends those of short tickers to other tasks once for both.
+    """
+    long_tickers = _longer_than(layout.chunk_rows, bars if layout.counted is None else layout.counted)
+    short = bars if layout.by_ticker is None else layout.by_ticker.select(*bars.columns)
+    if not long_tickers:
+        return [short]
+    # Spark carries a list of values, unlike a join, through the steps that made the bars down to their scan.
+    is_long = F.coalesce(F.col(SERIES_KEY).isin(long_tickers), F.lit(False))
+    return [short.where(~is_long), bars.where(is_long)]
+
+
 def series_parts(bars: DataFrame, layout: Layout | None = None) -> list[DataFrame]:
     """The bars of short tickers and, if there are any, those of long ones, each laid out.
 
@@ -158,13 +176,8 @@ def series_parts(bars: DataFrame, layout: Layout | None = None) -> list[DataFram
     longer than a chunk; only their bars are written and counted by day.
     """
     layout = layout or Layout()
-    counted = bars if layout.counted is None else layout.counted
-    long_tickers = _longer_than(layout.chunk_rows, counted)
-    if not long_tickers:
-        return [_short_series(bars)]
-    # Spark carries a list of values, unlike a join, through the steps that made the bars down to their scan.
-    is_long = F.coalesce(F.col(SERIES_KEY).isin(long_tickers), F.lit(False))
-    return [_short_series(bars.where(~is_long)), _long_series(staged(bars.where(is_long), "long-series"), layout)]
+    short, *long = bars_by_length(bars, layout)
+    return [_short_series(short), *[_long_series(staged(b, "long-series"), layout) for b in long]]
 
 
 def series_layout(bars: DataFrame, layout: Layout | None = None) -> DataFrame:

@@ -13,18 +13,29 @@ step-by-step order value for value.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barlab.functions.columns import extreme_rows
+from barlab.operators.cleaning import clean_bars
 from barlab.operators.indicators import DEFAULTS, Periods, series_indicators
 from barlab.operators.series import RN, Layout
 from barlab.schema import FEATURE_COLUMNS, INDICATORS
 from barlab.sources.readers import timestamp_literal
 
 
+def feed_layout(landed: DataFrame) -> Layout:
+    """For bars cleaned from a landed feed.
+
+    Long tickers are looked for in the feed, so the bars are cleaned only once, and the others are cleaned where
+    they are smoothed.
+    """
+    return Layout(counted=landed.select("ticker"), by_ticker=clean_bars(landed, by_ticker=True))
+
+
 def all_features(bars: DataFrame, periods: Periods = DEFAULTS, layout: Layout | None = None) -> DataFrame:
     """Bars plus ``ma_cross, mean_reversion, relative_volume, adx, atr, rsi,
     htf_ema, daily_vwap``; each ticker loses its first ``reversion_window`` rows.
@@ -45,7 +56,10 @@ def features_as_of(
     The date filter is applied before any indicator, so nothing later can leak
     into a seed or a window; it reaches the Parquet scan.
     """
-    return all_features(bars.where(F.col("date") <= timestamp_literal(as_of)), periods, layout)
+    known = F.col("date") <= timestamp_literal(as_of)
+    if layout and layout.by_ticker is not None:
+        layout = replace(layout, by_ticker=layout.by_ticker.where(known))
+    return all_features(bars.where(known), periods, layout)
 
 
 def latest_per_ticker(df: DataFrame) -> DataFrame:

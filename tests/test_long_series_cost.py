@@ -1,14 +1,16 @@
 """Long tickers don't make the cleaning of all the others run again."""
 
 import datetime as dt
+from dataclasses import replace
 
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barlab import jobs
+from barlab.operators.cleaning import clean_bars
 from barlab.operators.folding import fold
 from barlab.operators.series import Layout, series_parts
-from barlab.plans.features import all_features
+from barlab.plans.features import all_features, feed_layout
 from barlab.schema import BAR_SCHEMA
 from tests.feeds import landed_feed
 
@@ -59,3 +61,21 @@ def test_signal_performance_looks_along_stored_feature_rows(spark, tmp_path):
     assert "MapInArrow" not in result._jdf.queryExecution().toString()
     bars = {signal: sum(r.bars for r in result.collect() if r.signal == signal) for signal in ("ma_cross", "mean_reversion")}
     assert bars["ma_cross"] == bars["mean_reversion"] > 0
+
+
+def test_bars_of_short_tickers_are_sent_to_other_tasks_once(spark, tmp_path):
+    landed_feed(spark).write.parquet(f"{tmp_path}/landed_bars.parquet")
+    for job in (jobs.dx, jobs.all_features, jobs.features_as_of, jobs.signal_flips, jobs.conform_to_table):
+        plan = job(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1, job.__name__
+
+
+def test_features_are_the_same_wherever_bars_are_cleaned(spark):
+    landed = landed_feed(spark)
+    bars = clean_bars(landed)
+    sizes = sorted(r["count"] for r in landed.groupBy("ticker").count().collect())
+    assert sizes[-1] > 60
+    for chunk_rows in (60, 1 << 20):
+        layout = replace(feed_layout(landed), chunk_rows=chunk_rows, halo_rows=30)
+        found, expected = (sorted(map(repr, all_features(bars, layout=x).collect())) for x in (layout, Layout(chunk_rows, 30)))
+        assert found == expected and found
