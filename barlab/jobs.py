@@ -11,13 +11,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from barlab.operators import adjustment, cleaning, lookup
 from barlab.operators.indicators import series_indicators
 from barlab.operators.indicators import typical_price as add_typical_price
-from barlab.operators.series import Layout
+from barlab.operators.series import Layout, bars_by_length
 from barlab.plans import analysis, backtest, loads, reports
 from barlab.plans import features as feat
 from barlab.schema import BAR_COLUMNS, KEY
@@ -162,8 +163,9 @@ def vendor_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_report(spark: SparkSession, folder: str) -> DataFrame:
-    bars = cleaned(spark, folder)
-    return reports.load_report(bars, feat.all_features(bars, layout=feed_layout(spark, folder)), stored(spark, folder))
+    bars, layout = cleaned(spark, folder), feed_layout(spark, folder)
+    counted = reduce(DataFrame.unionByName, bars_by_length(bars, layout))
+    return reports.load_report(counted, feat.all_features(bars, layout=layout), stored(spark, folder))
 
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
