@@ -170,8 +170,9 @@ def load_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_metrics(spark: SparkSession, folder: str) -> DataFrame:
     raw = landed(spark, folder)
-    bars = cleaning.clean_bars(raw)
-    return reports.stage_metrics(raw, bars, feat.all_features(bars, layout=feed_layout(spark, folder)))
+    bars, layout = cleaning.clean_bars(raw), feed_layout(spark, folder)
+    counted = reduce(DataFrame.unionByName, bars_by_length(bars, layout))
+    return reports.stage_metrics(raw, counted, feat.all_features(bars, layout=layout))
 
 
 def backfill_horizon(spark: SparkSession, folder: str) -> DataFrame:
