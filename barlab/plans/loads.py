@@ -5,11 +5,12 @@ missing value are dropped, which removes rows whose VWAP is undefined), then
 ``PriceTable.insert_if_absent``, which converts, checks every constraint and
 appends only unseen keys, all or nothing.
 
-Cleaned bars are written once under the session's checkpoint folder, read back
-before the features are computed, and removed after the load.  The feature job
-first counts rows per ticker to plan its chunks; reading the written bars keeps
-that count from recomputing the cleaning, and a lost executor later in the job
-costs a re-read, not a re-clean.
+The feature job first counts rows per ticker to plan its chunks.  The feed load
+counts them in the feed itself and cleans most bars where their features are
+computed.  In the other loads, cleaned bars are written once under the session's
+checkpoint folder, read back before the features are computed, and removed after
+the load.  Reading the written bars keeps that count from recomputing the
+cleaning, and a lost executor later in the job costs a re-read, not a re-clean.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.dates import lookback_range
 from barlab.operators.cleaning import clean_bars, clean_snapshot, clean_text_bars, classify_landed, expand_copies
-from barlab.plans.features import all_features
+from barlab.plans.features import all_features, feed_layout
 from barlab.plans.reports import restated_keys, stage_metrics
 from barlab.schema import BAR_COLUMNS
 from barlab.session import work_folder
@@ -53,7 +54,7 @@ def load_bars(bars: DataFrame, table: PriceTable) -> DataFrame:
 
 def feed_full_load(landed: DataFrame, table: PriceTable) -> DataFrame:
     """Landed feed -> cleaned bars -> features -> new keys appended to ``table``."""
-    return load_bars(clean_bars(landed), table)
+    return load_features(all_features(clean_bars(landed), layout=feed_layout(landed)), table)
 
 
 def snapshot_bars(wide: DataFrame) -> DataFrame:
