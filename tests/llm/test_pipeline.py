@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -87,3 +88,11 @@ def test_columns_with_the_names_of_results(spark):
     docs = spark.createDataFrame([(1, "a line of a made-up text", "s", 9)], "doc_id long, text string, source string, n_removed int")
     assert lines.drop_known_lines(docs).where("n_removed = 0").columns == ["doc_id", "text", "source", "n_lines", "n_removed"]
     assert mixing.mix_sources(docs.withColumnRenamed("n_removed", "_key")).first()["_key"] == 9
+
+
+def test_places_and_lengths_are_packed_in_two_bytes():
+    """Below 65,536, every other half is 0, and those all stand together."""
+    numbers = np.array([0, 7, 65535, 300, 65536, 2**31 - 1])
+    assert lines._from_halves(lines._halves(numbers)).tolist() == numbers.tolist()
+    assert lines._halves(numbers[:4])[8:] == bytes(8)
+    assert len(lines._from_halves(b"")) == 0
